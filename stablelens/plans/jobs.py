@@ -31,7 +31,7 @@ from stablelens.operators import reporting as rp
 from stablelens.operators import staging as st
 from stablelens.plans import refresh as rf
 from stablelens.plans.build import newest_block_date, read_inputs, stage_inputs
-from stablelens.session import job_folder
+from stablelens.session import checkpoint_dir, job_folder
 from stablelens.sources import chain as ch
 from stablelens.sources import exports as ex
 from stablelens.sources import mart_store as ms
@@ -449,6 +449,7 @@ def reload_exported_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_ops_brief(spark: SparkSession, data_dir: str, wallet_order: str = "absolute") -> DataFrame:
+    checkpoint_dir(spark)
     brief = ops_brief(spark, data_dir, wallet_order).checkpoint()
     ex.write_brief_pack(brief, _folder(spark, "brief", data_dir))
     return brief
@@ -503,10 +504,12 @@ def stream_holder_balances(spark: SparkSession, data_dir: str, symbol: str = "CV
 
 
 def wallet_flow_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
     return gr.wallet_flow_components(_staged(spark, data_dir).tracked_units())
 
 
 def fund_trace_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+    checkpoint_dir(spark)
     marts = _marts(spark, data_dir)
     review = rk.wallets_to_review(marts.wallets, "absolute")
     return gr.fund_trace_hops(_staged(spark, data_dir).tracked_units(), review)

@@ -14,7 +14,6 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 from collections.abc import Sequence
-from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,7 +52,6 @@ def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{job_folder(spark, job)}/{key}"
 
 
-@lru_cache(maxsize=32)
 def _snapshot_day(spark: SparkSession, data_dir: str) -> dt.date:
     chain, _ = read_inputs(spark, data_dir)
     day = newest_block_date(chain.blocks)

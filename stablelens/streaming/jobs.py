@@ -173,23 +173,31 @@ def stream_daily_network_activity(
     """
     spark = transactions.sparkSession
     tx_log, rc_log, bl_log = paths.log("transactions"), paths.log("receipts"), paths.log("blocks")
+    day_map = paths.log("block_days")
     stream = _tagged(transactions, "tx").unionByName(_tagged(receipts, "rc")).unionByName(_tagged(blocks, "bl"))
 
+    def block_group(df: DataFrame) -> DataFrame:
+        return df.withColumn("block_group", F.floor(F.col("block_number") / RECEIPT_BLOCK_GROUP).cast("bigint"))
+
     def apply(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             tx = stage_transactions(batch.where(F.col("kind") == "tx"), as_of, lookback_days)
-            rc = stage_receipts(batch.where(F.col("kind") == "rc")).withColumn(
-                "block_group", F.floor(F.col("block_number") / RECEIPT_BLOCK_GROUP).cast("bigint"))
+            rc = block_group(stage_receipts(batch.where(F.col("kind") == "rc")))
             bl = stage_blocks(batch.where(F.col("kind") == "bl"), as_of, lookback_days)
             _write_partitions(tx.withColumn("batch_id", F.lit(batch_id)), tx_log, "block_date", "batch_id")
             _write_partitions(rc.withColumn("batch_id", F.lit(batch_id)), rc_log, "block_group", "batch_id")
             _write_partitions(bl.withColumn("batch_id", F.lit(batch_id)), bl_log, "block_date", "batch_id")
+            # Which day each logged transaction's block belongs to, filed by block group, so that a
+            # receipt finds its transactions' days by reading only its own group.
+            _write_partitions(block_group(tx.select("block_number", "block_date").distinct())
+                              .withColumn("batch_id", F.lit(batch_id)), day_map, "block_group", "batch_id")
             days = set(_touched(tx, "block_date")) | set(_touched(bl, "block_date"))
-            if _exists(spark, tx_log):
+            rc_groups = _touched(rc, "block_group")
+            if rc_groups and _exists(spark, day_map):
                 rc_blocks = rc.select("block_number").distinct()
-                logged_tx = spark.read.parquet(tx_log).select("block_number", "block_date")
-                days |= set(_touched(logged_tx.join(broadcast_if_small(rc_blocks), "block_number", "left_semi"),
+                known = _read_log(spark, day_map, "block_group", rc_groups)
+                days |= set(_touched(known.join(broadcast_if_small(rc_blocks), "block_number", "left_semi"),
                                      "block_date"))
         finally:
             batch.unpersist()
@@ -197,8 +205,7 @@ def stream_daily_network_activity(
             return
         days = sorted(days)
         day_tx = _read_log(spark, tx_log, "block_date", days)
-        groups = [r[0] for r in day_tx.select(F.floor(F.col("block_number") / RECEIPT_BLOCK_GROUP).cast("bigint"))
-                  .distinct().collect()]
+        groups = _touched(block_group(day_tx.select("block_number")), "block_group")
         day_rc = _read_log(spark, rc_log, "block_group", groups).drop("block_group") \
             if _exists(spark, rc_log) else spark.createDataFrame([], STAGED_RECEIPTS)
         day_bl = _read_log(spark, bl_log, "block_date", days) \

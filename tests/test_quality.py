@@ -55,3 +55,19 @@ def test_text_columns_delivered_as_numbers_are_read_as_text(spark, tmp_path):
     blocks = ch.read_chain_table(spark, str(tmp_path), "blocks")
     assert dict(blocks.dtypes)["base_fee_per_gas"] == "string"
     assert blocks.first()["base_fee_per_gas"] == "25000000000"
+
+
+def test_checks_of_one_table_agree_with_separate_checks(spark):
+    rows = [(1, "a", None), (1, "b", "x"), (2, None, "y"), (None, "c", "y"), (None, "c", None), (3, "c", "z")]
+    df = spark.createDataFrame(rows, "n bigint, s string, t string")
+    checks = [("t1", "n", q.NOT_NULL), ("t1", "n", q.UNIQUE), ("t1", "s", q.NOT_NULL), ("t1", "t", q.NOT_NULL),
+              ("t1", "s", q.UNIQUE)]
+    got = [(r["column_name"], r["check_name"], r["failures"]) for r in q.quality_report({"t1": df}, checks).collect()]
+    expected = []
+    for _, column, check in checks:
+        if check == q.NOT_NULL:
+            expected.append((column, check, q.null_violations(df, column).count()))
+        else:
+            expected.append((column, check, q.duplicate_keys(df, column).count()))
+    assert sorted(got) == sorted(expected)
+    assert dict(((c, k), f) for c, k, f in got)[("n", "unique")] == 1

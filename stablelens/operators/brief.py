@@ -16,9 +16,8 @@ from stablelens.operators.reporting import (
     PRIOR_ROWS,
     MartSet,
     _kpi,
-    _latest_rows,
+    _newest_rows,
     latest_day_highlights,
-    latest_report_day,
 )
 
 NETWORK_FIELDS = (
@@ -41,56 +40,55 @@ def ops_summary(marts: MartSet, wallet_order: str = "absolute") -> DataFrame:
     """One-row summary of coerced marts: latest day, KPIs, asset highlights and wallets to review.
 
     Network figures come from the newest network row even when it is later
-    than ``latest_day``, which follows the share mart.
+    than ``latest_day``, which follows the share mart. Each part is a handful of
+    rows (the newest eight of a daily mart, one row per asset, five wallets);
+    they are unioned and folded into the summary by one aggregate.
     """
-    day = latest_report_day(marts.share, marts.network)
+    net = _newest_rows(marts.network, {"tx": F.col("transaction_count"), "gas": F.col("total_gas_paid_eth")},
+                       PRIOR_ROWS).select(F.col("row").alias("_net"))
+    share = _newest_rows(marts.share, {
+        "share": F.col("share_of_network_transactions"),
+        "stx": F.col("stablecoin_transaction_count"),
+        "qty": F.col("stablecoin_quantity_transferred"),
+    }, PRIOR_ROWS).select(F.col("row").alias("_share"))
+    assets = latest_day_highlights(marts.flows, marts.share, marts.network).select(F.struct(
+        "asset_symbol", "issuer", "quantity_transferred", "net_issuance", "active_wallet_count"
+    ).alias("_asset"))
+    review = wallets_to_review(marts.wallets, wallet_order).coalesce(1)
+    wallets = review.select(F.struct(
+        F.monotonically_increasing_id().alias("_rank"), "asset_symbol", "wallet_address", "issuer", "net_flow",
+        "transaction_count",
+    ).alias("_wallet"))
+
+    parts = net.unionByName(share, allowMissingColumns=True).unionByName(assets, allowMissingColumns=True) \
+        .unionByName(wallets, allowMissingColumns=True)
+    packed = parts.agg(
+        F.sort_array(F.collect_list("_net"), asc=False).alias("net_rows"),
+        F.sort_array(F.collect_list("_share"), asc=False).alias("share_rows"),
+        F.sort_array(F.collect_list("_asset")).alias("asset_highlights"),
+        F.sort_array(F.collect_list("_wallet")).alias("_wallets"),
+    )
 
-    net_rows = _latest_rows(marts.network, {"tx": F.col("transaction_count"), "gas": F.col("total_gas_paid_eth")},
-                            PRIOR_ROWS)
-    tx, tx_prior = _kpi(F.col("rows"), "tx", PRIOR_ROWS)
-    gas, gas_prior = _kpi(F.col("rows"), "gas", PRIOR_ROWS)
-    network = net_rows.select(
+    tx, tx_prior = _kpi(F.col("net_rows"), "tx", PRIOR_ROWS)
+    gas, gas_prior = _kpi(F.col("net_rows"), "gas", PRIOR_ROWS)
+    sh, sh_prior = _kpi(F.col("share_rows"), "share", PRIOR_ROWS)
+    stx, _ = _kpi(F.col("share_rows"), "stx", PRIOR_ROWS)
+    qty, _ = _kpi(F.col("share_rows"), "qty", PRIOR_ROWS)
+    top_wallets = F.transform("_wallets", lambda w: F.struct(
+        w["asset_symbol"].alias("asset_symbol"), w["wallet_address"].alias("wallet_address"),
+        w["issuer"].alias("issuer"), w["net_flow"].alias("net_flow"),
+        w["transaction_count"].alias("transaction_count"),
+    ))
+    return packed.select(
+        F.coalesce(F.get("share_rows", 0)["block_date"], F.get("net_rows", 0)["block_date"]).alias("latest_day"),
         tx.alias("transaction_count"), tx_prior.alias("avg_prior_7d_transaction_count"),
         (tx - tx_prior).alias("transaction_delta_vs_prior_7d"),
         gas.alias("gas_paid_eth"), gas_prior.alias("avg_prior_7d_gas_paid_eth"),
         (gas - gas_prior).alias("gas_delta_vs_prior_7d"),
-    )
-
-    share_rows = _latest_rows(marts.share, {
-        "share": F.col("share_of_network_transactions"),
-        "stx": F.col("stablecoin_transaction_count"),
-        "qty": F.col("stablecoin_quantity_transferred"),
-    }, PRIOR_ROWS)
-    sh, sh_prior = _kpi(F.col("rows"), "share", PRIOR_ROWS)
-    stx, _ = _kpi(F.col("rows"), "stx", PRIOR_ROWS)
-    qty, _ = _kpi(F.col("rows"), "qty", PRIOR_ROWS)
-    share = share_rows.select(
         sh.alias("share_of_network_transactions"), sh_prior.alias("avg_prior_7d_share_of_network_transactions"),
         (sh - sh_prior).alias("share_delta_vs_prior_7d"),
         stx.alias("stablecoin_transaction_count"), qty.alias("stablecoin_quantity_transferred"),
-    )
-
-    highlights = latest_day_highlights(marts.flows, marts.share, marts.network).agg(
-        F.sort_array(F.collect_list(F.struct(
-            "asset_symbol", "issuer", "quantity_transferred", "net_issuance", "active_wallet_count"
-        ))).alias("asset_highlights")
-    )
-
-    review = wallets_to_review(marts.wallets, wallet_order)
-    ranked = review.select(F.struct(
-        F.monotonically_increasing_id().alias("_rank"), "asset_symbol", "wallet_address", "issuer", "net_flow",
-        "transaction_count",
-    ).alias("w")).coalesce(1)
-    wallets = ranked.agg(F.sort_array(F.collect_list("w")).alias("_w")).select(
-        F.transform("_w", lambda w: F.struct(
-            w["asset_symbol"].alias("asset_symbol"), w["wallet_address"].alias("wallet_address"),
-            w["issuer"].alias("issuer"), w["net_flow"].alias("net_flow"),
-            w["transaction_count"].alias("transaction_count"),
-        )).alias("top_wallets")
-    )
-
-    return day.crossJoin(network).crossJoin(share).crossJoin(highlights).crossJoin(wallets).select(
-        "latest_day", *NETWORK_FIELDS, *SHARE_FIELDS, "asset_highlights", "top_wallets"
+        "asset_highlights", top_wallets.alias("top_wallets"),
     )
 
 

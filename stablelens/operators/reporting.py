@@ -224,32 +224,44 @@ def issuance_long(flows: DataFrame, symbol: str) -> DataFrame:
 
 
 def report_coverage(marts: MartSet) -> DataFrame:
-    """One row: flow date range, symbols present, latest share date and which marts are empty."""
-    flows = marts.flows.agg(
-        F.min("block_date").alias("first_flow_date"),
-        F.max("block_date").alias("last_flow_date"),
-        F.sort_array(F.collect_set("asset_symbol")).alias("symbols"),
-        (F.count(F.lit(1)) == 0).alias("flows_empty"),
-    )
-    share = marts.share.agg(
-        F.max("block_date").alias("latest_share_date"), (F.count(F.lit(1)) == 0).alias("share_empty")
-    )
-    network = marts.network.agg((F.count(F.lit(1)) == 0).alias("network_empty"))
-    wallets = marts.wallets.agg((F.count(F.lit(1)) == 0).alias("wallets_empty"))
-    return flows.crossJoin(share).crossJoin(network).crossJoin(wallets).select(
-        "first_flow_date", "last_flow_date", "symbols", "latest_share_date",
-        "network_empty", "flows_empty", "share_empty", "wallets_empty",
+    """One row: flow date range, symbols present, latest share date and which marts are empty.
+
+    The four marts are tagged and unioned, and one aggregate reads them all.
+    """
+    def tagged(df: DataFrame, mart: str, date: bool, symbol: bool) -> DataFrame:
+        return df.select(
+            F.lit(mart).alias("_mart"),
+            (F.col("block_date") if date else F.lit(None).cast("date")).alias("block_date"),
+            (F.col("asset_symbol") if symbol else F.lit(None).cast("string")).alias("asset_symbol"),
+        )
+
+    rows = union_all([
+        tagged(marts.flows, "flows", True, True), tagged(marts.share, "share", True, False),
+        tagged(marts.network, "network", False, False), tagged(marts.wallets, "wallets", False, False),
+    ])
+    is_flow, is_share = F.col("_mart") == "flows", F.col("_mart") == "share"
+    return rows.agg(
+        F.min(F.when(is_flow, F.col("block_date"))).alias("first_flow_date"),
+        F.max(F.when(is_flow, F.col("block_date"))).alias("last_flow_date"),
+        F.sort_array(F.collect_set(F.when(is_flow, F.col("asset_symbol")))).alias("symbols"),
+        F.max(F.when(is_share, F.col("block_date"))).alias("latest_share_date"),
+        *[(F.count_if(F.col("_mart") == m) == 0).alias(f"{m}_empty") for m in ("network", "flows", "share", "wallets")],
     )
 
 
 # ---------------------------------------------------------------- trailing KPIs
 
 
+def _newest_rows(df: DataFrame, values: dict[str, Column], n: int) -> DataFrame:
+    """The newest ``n + 1`` rows as one struct column ``row``: the date, then ``values`` as doubles."""
+    top = df.orderBy(F.col("block_date").desc()).limit(n + 1)
+    return top.select(F.struct(F.col("block_date"), *[v.cast("double").alias(k) for k, v in values.items()])
+                      .alias("row"))
+
+
 def _latest_rows(df: DataFrame, values: dict[str, Column], n: int) -> DataFrame:
     """One row holding ``rows``: the newest ``n + 1`` rows' values as doubles, newest first."""
-    top = df.orderBy(F.col("block_date").desc()).limit(n + 1)
-    packed = F.struct(F.col("block_date"), *[v.cast("double").alias(k) for k, v in values.items()])
-    return top.agg(F.sort_array(F.collect_list(packed), asc=False).alias("rows"))
+    return _newest_rows(df, values, n).agg(F.sort_array(F.collect_list("row"), asc=False).alias("rows"))
 
 
 def _kpi(rows: Column, field: str, n: int) -> tuple[Column, Column]:
@@ -325,9 +337,10 @@ def asset_snapshot(flows: DataFrame, n: int = PRIOR_ROWS) -> DataFrame:
 
 def latest_report_day(share: DataFrame, network: DataFrame) -> DataFrame:
     """One row, ``latest_day``: newest share date, or newest network date when share is empty."""
-    s = share.agg(F.max("block_date").alias("_s"))
-    n = network.agg(F.max("block_date").alias("_n"))
-    return s.crossJoin(n).select(F.coalesce("_s", "_n").alias("latest_day"))
+    days = share.select(F.lit(True).alias("_share"), "block_date").unionByName(
+        network.select(F.lit(False).alias("_share"), "block_date"))
+    return days.agg(F.coalesce(F.max(F.when(F.col("_share"), F.col("block_date"))),
+                               F.max(F.when(~F.col("_share"), F.col("block_date")))).alias("latest_day"))
 
 
 def latest_day_highlights(flows: DataFrame, share: DataFrame, network: DataFrame) -> DataFrame:

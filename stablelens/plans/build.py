@@ -1,13 +1,14 @@
 """Stage the inputs for one ``as_of`` and lookback, and build the four marts lazily.
 
 Nothing here triggers a job except the registry size check behind the
-broadcast. Callers decide what to write, cache or return.
+broadcast, and no table is opened before a staged table needs it. Callers decide what to write, cache or return.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,19 +19,39 @@ from stablelens.operators import staging as st
 from stablelens.sources.chain import ChainTables, read_asset_registry, read_chain_tables, table_path
 
 
-@dataclass(frozen=True)
 class Staged:
-    """Staged inputs for one window. ``registry`` is the registry as loaded."""
-
-    as_of: dt.date
-    lookback_days: int
-    registry: DataFrame
-    assets: DataFrame
-    blocks: DataFrame
-    transactions: DataFrame
-    receipts: DataFrame
-    transfers: DataFrame
-    accounts: DataFrame
+    """Staged inputs for one window, each built on first use.
+
+    ``registry`` is the registry as loaded; the other attributes are the
+    staged tables. Nothing is read until an attribute is used.
+    """
+
+    def __init__(self, chain: ChainTables, registry: DataFrame, as_of: dt.date, lookback_days: int) -> None:
+        self.chain, self.registry, self.as_of, self.lookback_days = chain, registry, as_of, lookback_days
+
+    @cached_property
+    def assets(self) -> DataFrame:
+        return st.stage_assets(self.registry)
+
+    @cached_property
+    def blocks(self) -> DataFrame:
+        return st.stage_blocks(self.chain.blocks, self.as_of, self.lookback_days)
+
+    @cached_property
+    def transactions(self) -> DataFrame:
+        return st.stage_transactions(self.chain.transactions, self.as_of, self.lookback_days)
+
+    @cached_property
+    def receipts(self) -> DataFrame:
+        return st.stage_receipts(self.chain.receipts)
+
+    @cached_property
+    def transfers(self) -> DataFrame:
+        return st.stage_token_transfers(self.chain.token_transfers, self.as_of, self.lookback_days)
+
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return st.stage_accounts(self.chain.accounts)
 
     def tracked_units(self) -> DataFrame:
         return m.tracked_transfer_units(self.transfers, self.assets)
@@ -55,18 +76,7 @@ class Marts:
 def stage_inputs(
     chain: ChainTables, registry: DataFrame, as_of=None, lookback_days: int = st.DEFAULT_LOOKBACK_DAYS
 ) -> Staged:
-    day = to_date_value(as_of)
-    return Staged(
-        as_of=day,
-        lookback_days=lookback_days,
-        registry=registry,
-        assets=st.stage_assets(registry),
-        blocks=st.stage_blocks(chain.blocks, day, lookback_days),
-        transactions=st.stage_transactions(chain.transactions, day, lookback_days),
-        receipts=st.stage_receipts(chain.receipts),
-        transfers=st.stage_token_transfers(chain.token_transfers, day, lookback_days),
-        accounts=st.stage_accounts(chain.accounts),
-    )
+    return Staged(chain, registry, to_date_value(as_of), lookback_days)
 
 
 def build_marts(staged: Staged, network: DataFrame | None = None) -> Marts:

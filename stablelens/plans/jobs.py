@@ -52,19 +52,18 @@ def _folder(spark: SparkSession, job: str, data_dir: str) -> str:
     return f"{job_folder(spark, job)}/{key}"
 
 
-def _snapshot_day(spark: SparkSession, data_dir: str) -> dt.date:
-    chain, _ = read_inputs(spark, data_dir)
+def _snapshot_day(chain) -> dt.date:
     day = newest_block_date(chain.blocks)
     return day if day is not None else dt.datetime.now(dt.timezone.utc).date()
 
 
-def _as_of(spark: SparkSession, data_dir: str, as_of) -> dt.date:
-    return _snapshot_day(spark, data_dir) if as_of is None else as_of
+def _as_of(chain, as_of) -> dt.date:
+    return _snapshot_day(chain) if as_of is None else as_of
 
 
 def _staged(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = LOOKBACK_DAYS):
     chain, registry = read_inputs(spark, data_dir)
-    return stage_inputs(chain, registry, _as_of(spark, data_dir, as_of), lookback_days)
+    return stage_inputs(chain, registry, _as_of(chain, as_of), lookback_days)
 
 
 def _marts(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = LOOKBACK_DAYS) -> rp.MartSet:
@@ -111,7 +110,7 @@ def load_asset_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def within_lookback(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     chain, _ = read_inputs(spark, data_dir)
-    return st.within_lookback(chain.token_transfers, _as_of(spark, data_dir, as_of), lookback_days)
+    return st.within_lookback(chain.token_transfers, _as_of(chain, as_of), lookback_days)
 
 
 def stage_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -345,7 +344,7 @@ def scoped_dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh and publish the marts, read them back, coerce once, scope, and report the overview KPIs."""
     store = _folder(spark, "marts", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    rf.refresh_marts(spark, chain, registry, store, _as_of(spark, data_dir, None), LOOKBACK_DAYS)
+    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, None), LOOKBACK_DAYS)
     marts = rp.coerce_marts(ms.read_marts(spark, store))
     scoped = rp.scope_report(marts, SCOPE_START, SCOPE_END, SCOPE_SYMBOLS, SCOPE_SEGMENT)
     kpis = rp.overview_kpis(scoped.network, scoped.share)
@@ -393,7 +392,7 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of=None, lookback_days:
     """Full refresh into this input folder's mart store; returns the 19 check rows."""
     chain, registry = read_inputs(spark, data_dir)
     result = rf.refresh_marts(spark, chain, registry, _folder(spark, "marts", data_dir),
-                              _as_of(spark, data_dir, as_of), lookback_days)
+                              _as_of(chain, as_of), lookback_days)
     return result.report
 
 
@@ -401,7 +400,7 @@ def refresh_marts_after_stop(spark: SparkSession, data_dir: str, stop_after: int
     """Stop a refresh after ``stop_after`` mart writes, rerun it, and count the published marts."""
     store = _folder(spark, "marts_after_stop", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    day = _as_of(spark, data_dir, None)
+    day = _as_of(chain, None)
     written: list[str] = []
 
     def stop(name: str) -> None:
@@ -421,7 +420,7 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts for the day before, then advance them one day incrementally."""
     store = _folder(spark, "marts_incremental", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    day = _as_of(spark, data_dir, None)
+    day = _as_of(chain, None)
     rf.refresh_marts(spark, chain, registry, store, day - dt.timedelta(days=1), LOOKBACK_DAYS)
     rf.incremental_refresh(spark, chain, registry, store, day, LOOKBACK_DAYS)
     return ms.read_marts(spark, store).flows
@@ -470,18 +469,19 @@ def stream_stage_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_asset_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, registry = read_inputs(spark, data_dir)
+    chain, registry = read_inputs(spark, data_dir)
     return sj.stream_daily_asset_flows(
         _transfer_stream(spark, data_dir), st.stage_assets(registry),
-        _stream_paths(spark, "stream_daily_asset_flows", data_dir), _as_of(spark, data_dir, None), LOOKBACK_DAYS)
+        _stream_paths(spark, "stream_daily_asset_flows", data_dir), _as_of(chain, None), LOOKBACK_DAYS)
 
 
 def stream_daily_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    chain, _ = read_inputs(spark, data_dir)
     return sj.stream_daily_network_activity(
         sj.read_stream(spark, data_dir, schemas.TRANSACTIONS, "transactions.parquet"),
         sj.read_stream(spark, data_dir, schemas.RECEIPTS, "receipts.parquet"),
         sj.read_stream(spark, data_dir, schemas.BLOCKS, "blocks.parquet"),
-        _stream_paths(spark, "stream_daily_network_activity", data_dir), _as_of(spark, data_dir, None),
+        _stream_paths(spark, "stream_daily_network_activity", data_dir), _as_of(chain, None),
         LOOKBACK_DAYS)
 
 
@@ -489,7 +489,7 @@ def stream_wallet_activity_upsert(spark: SparkSession, data_dir: str) -> DataFra
     chain, registry = read_inputs(spark, data_dir)
     return sj.stream_wallet_activity_upsert(
         _transfer_stream(spark, data_dir), st.stage_assets(registry), m.contract_flags(chain.accounts),
-        _stream_paths(spark, "stream_wallet_activity", data_dir), _as_of(spark, data_dir, None), LOOKBACK_DAYS)
+        _stream_paths(spark, "stream_wallet_activity", data_dir), _as_of(chain, None), LOOKBACK_DAYS)
 
 
 def stream_holder_balances(spark: SparkSession, data_dir: str, symbol: str = "CVD") -> DataFrame:

@@ -76,22 +76,48 @@ def read_chain_table(spark: SparkSession, location: str, name: str, fmt: str = "
     return read_table(spark, path, schemas.CHAIN_TABLES[name], fmt, name)
 
 
-@dataclass(frozen=True)
 class ChainTables:
-    """The five raw chain tables, as lazily read DataFrames."""
+    """The five raw chain tables of one location, each read on first use.
+
+    A job that needs only transfers never opens the other tables, so it pays
+    for neither their file listing nor their footers.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, fmt: str = "parquet") -> None:
+        self._spark, self._location, self._fmt = spark, location, fmt
+        self._read: dict[str, DataFrame] = {}
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._read:
+            self._read[name] = read_chain_table(self._spark, self._location, name, self._fmt)
+        return self._read[name]
+
+    @property
+    def blocks(self) -> DataFrame:
+        return self.table("blocks")
+
+    @property
+    def transactions(self) -> DataFrame:
+        return self.table("transactions")
+
+    @property
+    def receipts(self) -> DataFrame:
+        return self.table("receipts")
+
+    @property
+    def token_transfers(self) -> DataFrame:
+        return self.table("token_transfers")
 
-    blocks: DataFrame
-    transactions: DataFrame
-    receipts: DataFrame
-    token_transfers: DataFrame
-    accounts: DataFrame
+    @property
+    def accounts(self) -> DataFrame:
+        return self.table("accounts")
 
-    def items(self):
-        return [(name, getattr(self, name)) for name in schemas.CHAIN_TABLES]
+    def items(self) -> list[tuple[str, DataFrame]]:
+        return [(name, self.table(name)) for name in schemas.CHAIN_TABLES]
 
 
 def read_chain_tables(spark: SparkSession, location: str, fmt: str = "parquet") -> ChainTables:
-    return ChainTables(**{name: read_chain_table(spark, location, name, fmt) for name in schemas.CHAIN_TABLES})
+    return ChainTables(spark, location, fmt)
 
 
 def scan_chain_tables(chain: ChainTables) -> DataFrame:

@@ -93,3 +93,21 @@ def test_json_keeps_nulls(spark, odd_dir):
     summary = jobs.ops_summary(spark, odd_dir).withColumn("latest_day", F.lit(None).cast("date"))
     doc = json.loads(br.ops_brief(summary).first()["json"])
     assert "latest_day" in doc and doc["latest_day"] is None
+
+
+def test_summary_agrees_with_the_jobs_it_is_made_of(spark, odd_dir):
+    s = jobs.ops_summary(spark, odd_dir).first()
+    kpis = {r["kpi"]: r for r in jobs.latest_vs_prior_network(spark, odd_dir).collect()}
+    assert s["transaction_count"] == pytest.approx(kpis["transaction_count"]["latest"])
+    assert s["avg_prior_7d_transaction_count"] == pytest.approx(kpis["transaction_count"]["prior_avg"])
+    assert s["gas_delta_vs_prior_7d"] == pytest.approx(kpis["total_gas_paid_eth"]["delta"])
+    overview = {r["kpi"]: r for r in jobs.overview_kpis(spark, odd_dir).collect()}
+    assert s["share_of_network_transactions"] == pytest.approx(overview["stablecoin_share"]["latest"])
+    assert s["share_delta_vs_prior_7d"] == pytest.approx(overview["stablecoin_share"]["delta"])
+    assert s["stablecoin_quantity_transferred"] == pytest.approx(overview["stablecoin_volume"]["latest"])
+    share_days = [r[0] for r in jobs.daily_network_share(spark, odd_dir).select("block_date").collect()]
+    assert s["latest_day"] == max(share_days)
+    highlights = sorted((tuple(r) for r in jobs.latest_day_highlights(spark, odd_dir).collect()),
+                        key=lambda r: (r[0], r[1] is not None, r[1]))
+    assert [tuple(h) for h in s["asset_highlights"]] == highlights
+    assert [tuple(w) for w in s["top_wallets"]] == [tuple(r) for r in jobs.wallets_to_review(spark, odd_dir).collect()]

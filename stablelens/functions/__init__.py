@@ -4,7 +4,6 @@ from stablelens.functions.amounts import (
     AMOUNT,
     RAW,
     ZERO_ADDRESS,
-    amount_text,
     is_unreadable_whole_number,
     largest_raw_quantity,
     raw_to_units18,
@@ -18,7 +17,6 @@ __all__ = [
     "AMOUNT",
     "RAW",
     "ZERO_ADDRESS",
-    "amount_text",
     "is_unreadable_whole_number",
     "largest_raw_quantity",
     "lookback_start",

@@ -84,12 +84,3 @@ def to_tokens(units18: Column) -> Column:
     cannot be held and give NULL.
     """
     return F.concat(units18.cast("string"), F.lit("E-18")).try_cast(AMOUNT)
-
-
-def amount_text(amount: Column) -> Column:
-    """Plain decimal text with every digit and no exponent.
-
-    Spark's CSV writer prints a small decimal as ``1E-18``; casting to string
-    first keeps ``0.000000000000000001``.
-    """
-    return amount.cast("string")

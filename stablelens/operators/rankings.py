@@ -43,6 +43,16 @@ def export_share(share: DataFrame) -> DataFrame:
     return share.orderBy(F.col("block_date").desc())
 
 
+def mart_exports(marts) -> dict[str, DataFrame]:
+    """The four exports of a mart set, keyed ``network``, ``flows``, ``share`` and ``wallets``."""
+    return {
+        "network": export_network(marts.network),
+        "flows": export_flows(marts.flows),
+        "share": export_share(marts.share),
+        "wallets": export_wallets(marts.wallets),
+    }
+
+
 def export_wallets(wallets: DataFrame, k: int = WALLET_EXPORT_LIMIT) -> DataFrame:
     """The ``k`` rows with the largest absolute net flow, then most transactions."""
     return wallets.orderBy(

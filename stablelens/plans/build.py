@@ -7,7 +7,6 @@ broadcast, and no table is opened before a staged table needs it. Callers decide
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from stablelens.functions.dates import to_date_value, utc_date
 from stablelens.operators import marts as m
 from stablelens.operators import staging as st
+from stablelens.operators.reporting import MartSet
 from stablelens.sources.chain import ChainTables, read_asset_registry, read_chain_tables, table_path
 
 
@@ -57,38 +57,21 @@ class Staged:
         return m.tracked_transfer_units(self.transfers, self.assets)
 
 
-@dataclass(frozen=True)
-class Marts:
-    network: DataFrame
-    flows: DataFrame
-    share: DataFrame
-    wallets: DataFrame
-
-    def as_dict(self) -> dict[str, DataFrame]:
-        return {
-            "daily_network_activity": self.network,
-            "daily_asset_flows": self.flows,
-            "daily_network_share": self.share,
-            "wallet_activity": self.wallets,
-        }
-
-
 def stage_inputs(
     chain: ChainTables, registry: DataFrame, as_of=None, lookback_days: int = st.DEFAULT_LOOKBACK_DAYS
 ) -> Staged:
     return Staged(chain, registry, to_date_value(as_of), lookback_days)
 
 
-def build_marts(staged: Staged, network: DataFrame | None = None) -> Marts:
-    """All four marts. ``network`` lets the share mart read a written network mart."""
+def build_marts(staged: Staged, network: DataFrame | None = None) -> MartSet:
+    """All four marts, lazily. ``network`` lets the share mart read a written network mart."""
     tracked = staged.tracked_units()
     built_network = m.daily_network_activity(staged.transactions, staged.receipts, staged.blocks)
-    flags = m.contract_flags(staged.accounts)
-    return Marts(
+    return MartSet(
         network=built_network,
         flows=m.daily_asset_flows(tracked),
         share=m.daily_network_share(tracked, built_network if network is None else network),
-        wallets=m.wallet_activity(tracked, flags),
+        wallets=m.wallet_activity(tracked, m.contract_flags(staged.accounts)),
     )
 
 

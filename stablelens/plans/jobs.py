@@ -29,7 +29,7 @@ from stablelens.operators import rankings as rk
 from stablelens.operators import reporting as rp
 from stablelens.operators import staging as st
 from stablelens.plans import refresh as rf
-from stablelens.plans.build import newest_block_date, read_inputs, stage_inputs
+from stablelens.plans.build import build_marts, newest_block_date, read_inputs, stage_inputs
 from stablelens.session import checkpoint_dir, job_folder
 from stablelens.sources import chain as ch
 from stablelens.sources import exports as ex
@@ -67,15 +67,7 @@ def _staged(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int =
 
 
 def _marts(spark: SparkSession, data_dir: str, as_of=None, lookback_days: int = LOOKBACK_DAYS) -> rp.MartSet:
-    s = _staged(spark, data_dir, as_of, lookback_days)
-    tracked = s.tracked_units()
-    network = m.daily_network_activity(s.transactions, s.receipts, s.blocks)
-    return rp.MartSet(
-        network=network,
-        flows=m.daily_asset_flows(tracked),
-        share=m.daily_network_share(tracked, network),
-        wallets=m.wallet_activity(tracked, m.contract_flags(s.accounts)),
-    )
+    return build_marts(_staged(spark, data_dir, as_of, lookback_days))
 
 
 def _coerced(spark, data_dir, as_of=None, lookback_days=LOOKBACK_DAYS) -> rp.MartSet:
@@ -426,22 +418,13 @@ def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return ms.read_marts(spark, store).flows
 
 
-def _exports(marts: rp.MartSet) -> dict[str, DataFrame]:
-    return {
-        "network": rk.export_network(marts.network),
-        "flows": rk.export_flows(marts.flows),
-        "share": rk.export_share(marts.share),
-        "wallets": rk.export_wallets(marts.wallets),
-    }
-
-
 def export_mart_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.export_marts_csv(_exports(_marts(spark, data_dir)), _folder(spark, "exports", data_dir))
+    return ex.export_marts_csv(rk.mart_exports(_marts(spark, data_dir)), _folder(spark, "exports", data_dir))
 
 
 def reload_exported_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = _folder(spark, "exports", data_dir)
-    ex.export_marts_csv(_exports(_marts(spark, data_dir)), folder)
+    ex.export_marts_csv(rk.mart_exports(_marts(spark, data_dir)), folder)
     return ex.coerce_text_marts(ex.read_mart_exports(spark, folder)).flows
 
 

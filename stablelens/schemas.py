@@ -125,17 +125,3 @@ WALLET_MART = _schema(
     ("active_days", LongType()),
     ("is_contract", BooleanType()),
 )
-
-MART_SCHEMAS: dict[str, StructType] = {
-    "daily_network_activity": NETWORK_MART,
-    "daily_asset_flows": FLOWS_MART,
-    "daily_network_share": SHARE_MART,
-    "wallet_activity": WALLET_MART,
-}
-
-MART_KEYS: dict[str, tuple[str, ...]] = {
-    "daily_network_activity": ("block_date",),
-    "daily_asset_flows": ("block_date", "asset_name", "asset_symbol", "issuer"),
-    "daily_network_share": ("block_date",),
-    "wallet_activity": ("asset_name", "asset_symbol", "issuer", "wallet_address"),
-}

@@ -54,8 +54,3 @@ def run_id() -> str:
     """A new, time-sortable id for one run: UTC time, then a random suffix."""
     now = dt.datetime.now(dt.timezone.utc)
     return f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
-
-
-def new_run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job``; nothing else writes there."""
-    return f"{job_folder(spark, job)}/{run_id()}"

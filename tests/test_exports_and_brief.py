@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from stablelens.operators import brief as br
 from stablelens.operators import rankings as rk
 from stablelens.plans import jobs
+from stablelens.plans.build import build_marts, read_inputs, stage_inputs
 from stablelens.sources import exports as ex
 
 
@@ -26,9 +27,10 @@ def _one_part(folder: str) -> str:
 
 @pytest.fixture(scope="module")
 def exported(spark, odd_dir):
-    marts = jobs._marts(spark, odd_dir)
+    chain, registry = read_inputs(spark, odd_dir)
+    marts = build_marts(stage_inputs(chain, registry, "2024-04-14"))
     folder = tempfile.mkdtemp(prefix="stablelens-exports-")
-    counts = {r["file_name"]: r["row_count"] for r in ex.export_marts_csv(jobs._exports(marts), folder).collect()}
+    counts = {r["file_name"]: r["row_count"] for r in ex.export_marts_csv(rk.mart_exports(marts), folder).collect()}
     return marts, folder, counts
 
 

@@ -1,4 +1,4 @@
-"""All-history holder balances of one tracked asset, and its largest holders.
+"""All-history holder balances of one tracked asset, its largest holders, and supply by day.
 
 Unlike the wallet mart, which covers the lookback window, a balance sums every
 transfer ever delivered: late rows, rows without a time and repeated rows all
@@ -12,12 +12,12 @@ appears in a tenth of all rows costs one partial row per task, not a hot task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stablelens.functions.amounts import RAW, to_tokens, zero_raw
+from stablelens.functions.amounts import RAW, ZERO_ADDRESS, to_tokens, zero_raw
 from stablelens.operators.common import broadcast_if_small
-from stablelens.operators.marts import priced_registry
+from stablelens.operators.marts import priced_registry, tracked_transfer_units
 from stablelens.operators.staging import stage_token_transfers
 
 
@@ -60,3 +60,32 @@ def holder_balances(raw_transfers: DataFrame, assets: DataFrame, symbol: str) ->
 def top_holders(balances: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` largest balances, NULL last, ties by account (NULL last)."""
     return balances.orderBy(F.col("balance").desc_nulls_last(), F.col("account").asc_nulls_last()).limit(k)
+
+
+def asset_supply_by_day(raw_transfers: DataFrame, assets: DataFrame) -> DataFrame:
+    """Circulating supply of every tracked asset at the end of each day, over all history.
+
+    Per asset and UTC day, ``net_issuance`` is minted minus burned (a transfer
+    from the zero address mints, one to it burns, a zero-to-zero row does
+    both); unknown amounts add nothing. ``circulating_supply`` is the running
+    sum of ``net_issuance`` over the asset's days up to that one, so it counts
+    from the first delivered transfer: for data that starts after an asset's
+    launch it is the supply change since then. Rows without a time cannot be
+    placed on a day and are left out. Days are aggregated
+    first (map-side), so the running sum only orders one row per asset and day.
+    """
+    staged = stage_token_transfers(raw_transfers, lookback_days=None).where(F.col("block_date").isNotNull())
+    tracked = tracked_transfer_units(staged, assets)
+    minted = F.when(F.col("from_address") == F.lit(ZERO_ADDRESS), F.col("units18"))
+    burned = F.when(F.col("to_address") == F.lit(ZERO_ADDRESS), F.col("units18"))
+    keys = ["asset_name", "asset_symbol", "issuer"]
+    daily = tracked.groupBy("block_date", *keys).agg(
+        F.coalesce(F.sum(minted), zero_raw()).cast(RAW).alias("_minted"),
+        F.coalesce(F.sum(burned), zero_raw()).cast(RAW).alias("_burned"),
+    ).withColumn("_net", (F.col("_minted") - F.col("_burned")).cast(RAW))
+    running = Window.partitionBy(*keys).orderBy("block_date").rowsBetween(Window.unboundedPreceding, 0)
+    return daily.select(
+        "block_date", *keys,
+        to_tokens(F.col("_net")).alias("net_issuance"),
+        to_tokens(F.sum("_net").over(running).cast(RAW)).alias("circulating_supply"),
+    )

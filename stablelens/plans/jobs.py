@@ -220,6 +220,12 @@ def holder_balances(spark: SparkSession, data_dir: str, symbol: str = "CVD") ->
     return ho.holder_balances(chain.token_transfers, st.stage_assets(registry), symbol)
 
 
+def asset_supply_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked asset's daily net issuance and end-of-day circulating supply, over all history."""
+    chain, registry = read_inputs(spark, data_dir)
+    return ho.asset_supply_by_day(chain.token_transfers, st.stage_assets(registry))
+
+
 def top_holders(spark: SparkSession, data_dir: str, symbol: str = "CVD", k: int = 20) -> DataFrame:
     return ho.top_holders(holder_balances(spark, data_dir, symbol), k)
 

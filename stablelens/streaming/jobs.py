@@ -12,7 +12,8 @@ replayed micro-batch repeats exactly:
   (or wallet buckets) a batch touched from that log, replacing those partitions
   of the mart table. Late rows, however late, just touch an older day;
 * holder balances are additive, so they are a stateful streaming aggregation
-  whose changed rows are appended to a change log, one partition per batch.
+  whose changed rows are appended to a change log, one partition per batch,
+  with a snapshot of the current totals every so many batches.
 """
 
 from __future__ import annotations
@@ -37,6 +38,7 @@ from stablelens.operators.staging import (
 )
 
 WALLET_BUCKETS = 64
+COMPACT_EVERY = 50
 RECEIPT_BLOCK_GROUP = 1000
 
 STAGED_RECEIPTS = ("block_number bigint, transaction_hash string, gas_used decimal(38,0), "
@@ -277,12 +279,17 @@ def stream_wallet_activity_upsert(
 # ---------------------------------------------------------------- holder balances
 
 
-def stream_holder_balances(source: DataFrame, assets: DataFrame, symbol: str, paths: StreamPaths) -> DataFrame:
+def stream_holder_balances(
+    source: DataFrame, assets: DataFrame, symbol: str, paths: StreamPaths, compact_every: int = COMPACT_EVERY
+) -> DataFrame:
     """Running all-history balances of one asset from a transfer stream.
 
     Credits and debits are summed in Spark's state store; each batch appends
-    the accounts it changed to a change log, and the current balance of an
-    account is its newest logged row.
+    the accounts it changed, with their new totals, to a change log (one
+    partition per batch, so a replayed batch rewrites its own rows). Every
+    ``compact_every`` batches the current totals are written as a snapshot
+    partition, so reading the balances costs the newest snapshot plus the
+    batches after it, not the whole history of batches.
     """
     spark = source.sparkSession
     staged = stage_token_transfers(source, lookback_days=None)
@@ -296,27 +303,50 @@ def stream_holder_balances(source: DataFrame, assets: DataFrame, symbol: str, pa
     totals = legs.groupBy("account").agg(
         F.sum("credit_units").cast(RAW).alias("credit_units"), F.sum("debit_units").cast(RAW).alias("debit_units")
     )
-    changes = paths.log("changes")
+    changes, snapshots = paths.log("changes"), paths.log("snapshots")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite") \
-            .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(changes)
+        _write_partitions(batch.withColumn("batch_id", F.lit(batch_id)), changes, "batch_id")
+        if (batch_id + 1) % compact_every == 0:
+            current = current_totals(spark, changes, snapshots)
+            _write_partitions(current.withColumn("snapshot_batch", F.lit(batch_id)), snapshots, "snapshot_batch")
 
     _run_available(
         totals.writeStream.outputMode("update").foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
     )
-    return current_balances(spark, changes)
+    return current_balances(spark, changes, snapshots)
 
 
-def current_balances(spark: SparkSession, changes: str) -> DataFrame:
-    """Newest logged credit and debit totals per account, as a balance."""
-    try:
-        log = spark.read.parquet(changes)
-    except Exception:
-        return spark.createDataFrame([], "account string, balance decimal(38,18)")
-    newest = log.groupBy("account").agg(
+def current_totals(spark: SparkSession, changes: str, snapshots: str) -> DataFrame:
+    """``(account, credit_units, debit_units)``: the newest totals per account.
+
+    Reads the newest snapshot, if any, and the change-log batches after it.
+    """
+    if not _exists(spark, changes):
+        return spark.createDataFrame([], "account string, credit_units decimal(38,0), debit_units decimal(38,0)")
+    log = spark.read.parquet(changes)
+    since = -1
+    if _exists(spark, snapshots):
+        snap = spark.read.parquet(snapshots)
+        newest = snap.agg(F.max("snapshot_batch")).first()[0]
+        if newest is not None:
+            since = newest
+            log = snap.where(F.col("snapshot_batch") == newest).select(
+                "account", "credit_units", "debit_units", F.col("snapshot_batch").cast("long").alias("batch_id")
+            ).unionByName(log.where(F.col("batch_id") > newest).select(
+                "account", "credit_units", "debit_units", F.col("batch_id").cast("long")))
+    if since < 0:
+        log = log.select("account", "credit_units", "debit_units", F.col("batch_id").cast("long"))
+    newest_rows = log.groupBy("account").agg(
         F.max_by(F.struct("credit_units", "debit_units"), F.col("batch_id")).alias("t")
     )
-    return newest.select(
-        "account", to_tokens((F.col("t.credit_units") - F.col("t.debit_units")).cast(RAW)).alias("balance")
+    return newest_rows.select("account", F.col("t.credit_units").alias("credit_units"),
+                              F.col("t.debit_units").alias("debit_units"))
+
+
+def current_balances(spark: SparkSession, changes: str, snapshots: str) -> DataFrame:
+    """Newest credit and debit totals per account, as a balance."""
+    totals = current_totals(spark, changes, snapshots)
+    return totals.select(
+        "account", to_tokens((F.col("credit_units") - F.col("debit_units")).cast(RAW)).alias("balance")
     )

@@ -120,7 +120,9 @@ def test_streamed_balances_survive_a_restart(spark, odd_dir, workdir):
     chain, registry = read_inputs(spark, odd_dir)
     assets = st.stage_assets(registry)
     _deliver(pieces, src, "t", 0, 1)
-    sj.stream_holder_balances(_stream(spark, src, schemas.TOKEN_TRANSFERS), assets, "CVD", paths)
+    sj.stream_holder_balances(_stream(spark, src, schemas.TOKEN_TRANSFERS), assets, "CVD", paths, compact_every=2)
     _deliver(pieces, src, "t", 1, 4)
-    balances = sj.stream_holder_balances(_stream(spark, src, schemas.TOKEN_TRANSFERS), assets, "CVD", paths)
+    balances = sj.stream_holder_balances(_stream(spark, src, schemas.TOKEN_TRANSFERS), assets, "CVD", paths,
+                                         compact_every=2)
+    assert (Path(paths.log("snapshots")) / "snapshot_batch=1").exists()
     _same(balances, ho.holder_balances(chain.token_transfers, assets, "CVD"))

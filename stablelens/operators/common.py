@@ -35,3 +35,36 @@ def nulls_as_zero(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     replacements = {c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)).alias(c)
                     for c in columns if c in present}
     return df.select(*[replacements.get(c, F.col(c)) for c in df.columns])
+
+
+# A key is hot when it holds at least this share of a side's rows (and at least HOT_MIN_ROWS rows), so
+# at most HOT_SHARE_DIVISOR keys can be hot and their lookup rows always fit a broadcast.
+HOT_SHARE_DIVISOR = 1000
+HOT_MIN_ROWS = 100_000
+
+
+def lookup_join(
+    big: DataFrame, big_key: str, lookup: DataFrame, lookup_key: str, how: str = "inner",
+    min_hot_rows: int = HOT_MIN_ROWS,
+) -> DataFrame:
+    """Join ``big`` to ``lookup`` (at most one row per key) without a hot task.
+
+    Keys of ``big`` holding at least 1/1000 of its rows (and ``min_hot_rows``)
+    are found with a map-side-combined count. Their rows stay where they are
+    and meet the matching lookup rows, at most 1000, through a broadcast; all
+    other keys take an ordinary shuffle join. ``how`` is ``inner`` or ``left``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    threshold = max(min_hot_rows, big.count() // HOT_SHARE_DIVISOR, 1)
+    hot = (big.groupBy(F.col(big_key).alias("_hot_key")).count().where(F.col("count") >= threshold)
+           .select("_hot_key").checkpoint())
+    if hot.limit(1).count() == 0:
+        return big.join(lookup, big[big_key] == lookup[lookup_key], how)
+    hot_b = F.broadcast(hot)
+    big_hot = big.join(hot_b, big[big_key] == hot_b["_hot_key"], "left_semi")
+    big_cold = big.join(hot_b, big[big_key] == hot_b["_hot_key"], "left_anti")
+    lookup_hot = F.broadcast(lookup.join(hot_b, lookup[lookup_key] == hot_b["_hot_key"], "left_semi"))
+    cold = big_cold.join(lookup, big_cold[big_key] == lookup[lookup_key], how)
+    warm = big_hot.join(lookup_hot, big_hot[big_key] == lookup_hot[lookup_key], how)
+    return cold.unionByName(warm)

@@ -5,10 +5,12 @@ address) is an edge. Both operators iterate with DataFrame joins and cut the
 lineage after every round with ``checkpoint()``, which writes to the cluster's
 checkpoint folder, so a lost executor costs one round, not the whole job.
 
-Scale: the edge list is first reduced to distinct wallet pairs. An exchange
-wallet linked to a large share of all wallets makes one join key hot; adaptive
-execution splits that skewed partition, and no step gathers a component or a
-wallet's neighbours into one row.
+Scale: the edge list is first reduced to distinct wallet pairs. Two join keys
+can be hot: an exchange wallet linked to a large share of all wallets, and the
+label of a giant component, which most wallets share. Both joins look up one
+row per key, so they use :func:`~stablelens.operators.common.lookup_join`: hot
+keys are served by a broadcast of their few lookup rows, the rest by shuffle.
+No step gathers a component or a wallet's neighbours into one row.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stablelens.operators.common import broadcast_if_small
+from stablelens.operators.common import HOT_MIN_ROWS, lookup_join
 from stablelens.operators.marts import is_real_wallet
 
 TRACE_HOPS = 3
@@ -44,7 +46,7 @@ def _undirected(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
 
 
-def wallet_flow_components(tracked: DataFrame) -> DataFrame:
+def wallet_flow_components(tracked: DataFrame, min_hot_rows: int = HOT_MIN_ROWS) -> DataFrame:
     """``(wallet_address, component_id)``: the smallest address reachable from each wallet.
 
     Minimum-label propagation: every round a wallet takes the smallest label
@@ -55,12 +57,12 @@ def wallet_flow_components(tracked: DataFrame) -> DataFrame:
     edges = _undirected(transfer_links(tracked)).checkpoint()
     labels = graph_wallets(tracked).select("wallet_address", F.col("wallet_address").alias("label")).checkpoint()
     while True:
-        offered = edges.join(labels, edges["src"] == labels["wallet_address"]).select(
-            edges["dst"].alias("wallet_address"), labels["label"]
+        offered = lookup_join(edges, "src", labels, "wallet_address", "inner", min_hot_rows).select(
+            F.col("dst").alias("wallet_address"), F.col("label")
         )
         spread = labels.unionByName(offered).groupBy("wallet_address").agg(F.min("label").alias("label"))
         hop = spread.select(F.col("wallet_address").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = spread.join(hop, spread["label"] == hop["_via"], "left").select(
+        jumped = lookup_join(spread, "label", hop, "_via", "left", min_hot_rows).select(
             "wallet_address", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "wallet_address") \
@@ -70,7 +72,9 @@ def wallet_flow_components(tracked: DataFrame) -> DataFrame:
             return labels.select("wallet_address", F.col("label").alias("component_id"))
 
 
-def trace_from(seeds: DataFrame, links: DataFrame, max_hops: int = TRACE_HOPS) -> DataFrame:
+def trace_from(
+    seeds: DataFrame, links: DataFrame, max_hops: int = TRACE_HOPS, min_hot_rows: int = HOT_MIN_ROWS
+) -> DataFrame:
     """``(wallet_address, hops)``: addresses reachable from ``seeds`` in at most ``max_hops`` links.
 
     Breadth-first: each round follows the links out of the newly reached
@@ -80,8 +84,7 @@ def trace_from(seeds: DataFrame, links: DataFrame, max_hops: int = TRACE_HOPS) -
         .withColumn("hops", F.lit(0).cast("bigint")).checkpoint()
     frontier = reached.select("wallet_address")
     for hop in range(1, max_hops + 1):
-        step = broadcast_if_small(frontier)
-        nxt = links.join(step, links["src"] == step["wallet_address"], "left_semi").select(
+        nxt = lookup_join(links, "src", frontier, "wallet_address", "inner", min_hot_rows).select(
             F.col("dst").alias("wallet_address")
         ).distinct()
         fresh = nxt.join(reached, "wallet_address", "left_anti").checkpoint()
@@ -92,6 +95,9 @@ def trace_from(seeds: DataFrame, links: DataFrame, max_hops: int = TRACE_HOPS) -
     return reached
 
 
-def fund_trace_hops(tracked: DataFrame, review: DataFrame, max_hops: int = TRACE_HOPS) -> DataFrame:
+def fund_trace_hops(
+    tracked: DataFrame, review: DataFrame, max_hops: int = TRACE_HOPS, min_hot_rows: int = HOT_MIN_ROWS
+) -> DataFrame:
     """Addresses reachable from the wallets flagged for review, with their hop distance."""
-    return trace_from(review.select("wallet_address"), transfer_links(tracked), max_hops)
+    links = transfer_links(tracked).checkpoint()
+    return trace_from(review.select("wallet_address"), links, max_hops, min_hot_rows)

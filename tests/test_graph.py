@@ -74,3 +74,28 @@ def test_self_transfers_make_their_own_component(spark):
     tracked = spark.createDataFrame(rows, "from_address string, to_address string, transaction_hash string")
     got = {r[0]: r[1] for r in gr.wallet_flow_components(tracked).collect()}
     assert got == {"0xb": "0xb", "0xa": "0xa", "0xc": "0xa", "0xd": "0xa", "0xe": "0xe", "0xf": "0xf"}
+
+
+def test_hot_keys_take_the_broadcast_path_with_the_same_result(spark, odd_dir):
+    tracked = jobs.tracked_transfers(spark, odd_dir)
+    review = jobs.wallets_to_review(spark, odd_dir)
+    plain = {tuple(r) for r in gr.wallet_flow_components(tracked).collect()}
+    split = {tuple(r) for r in gr.wallet_flow_components(tracked, min_hot_rows=3).collect()}
+    assert split == plain
+    plain_hops = {tuple(r) for r in gr.fund_trace_hops(tracked, review).collect()}
+    split_hops = {tuple(r) for r in gr.fund_trace_hops(tracked, review, min_hot_rows=2).collect()}
+    assert split_hops == plain_hops
+
+
+def test_lookup_join_splits_a_hot_key(spark):
+    from stablelens.operators.common import lookup_join
+
+    big = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), (None, 2), ("gone", 3)],
+                                "k string, v bigint")
+    lookup = spark.createDataFrame([("hot", "H"), ("cold", "C")], "key string, name string")
+    for how in ("inner", "left"):
+        split = sorted(((r["k"], r["v"], r["name"]) for r in lookup_join(big, "k", lookup, "key", how, 10).collect()),
+                       key=str)
+        joined = big.join(lookup, big["k"] == lookup["key"], how)
+        plain = sorted(((r["k"], r["v"], r["name"]) for r in joined.collect()), key=str)
+        assert split == plain

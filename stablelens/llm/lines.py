@@ -7,7 +7,7 @@ Lines whose estimate lies near the threshold get an exact count of distinct site
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stablelens.llm.storage import saved
@@ -17,12 +17,16 @@ SKETCH_BITS = 10
 SKETCH_ERROR = 0.1
 
 
+def _site(source: str) -> Column:
+    """A name that is never empty, since sketches skip empty text."""
+    return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("-"))
+
+
 def line_hashes(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, site, line, at)``: a hash of each line that isn't blank, and its place from 0."""
     bare = lambda x: F.btrim(x, F.lit(" \t\r"))
     hashes = F.transform(F.split("text", "\n"), lambda x: F.when(bare(x) != "", F.xxhash64(bare(x))))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.coalesce(F.col("source").cast("string"), F.lit("")).alias("site"),
-                        F.posexplode(hashes).alias("at", "line")).where("line is not null"))
+    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _site("source").alias("site"), F.posexplode(hashes).alias("at", "line")).where("line is not null"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:

@@ -3,17 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stablelens.llm import jobs, lines, mixing, packing
+from stablelens.llm import jobs, lines, mixing, near_copies, packing, quality
 from stablelens.llm.storage import saved
 
 
+def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality classifier, trained on ``labels``, does not reject."""
+    labels = jobs.read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
+    network = quality.train_quality(docs, labels)
+    return quality.score_quality(docs, network).where(F.col("_score") >= jobs.KEPT_QUALITY).drop("_score")
+
+
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document, without the lines that many sources carry."""
     return lines.drop_boilerplate(docs).select(*[
         "text" if c == "text" else f"doc.`{c}`" for c in docs.columns])
 
 
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each class of near copies."""
+    return near_copies.without_near_copies(docs)
+
+
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as their source's target weight asks for."""
     return mixing.mixed_documents(mixing.mix_sources(docs))
@@ -25,7 +38,9 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
+    ("quality classifier", good_documents),
     ("line dedup", without_boilerplate),
+    ("near-duplicate removal", distinct_documents),
     ("mixing sources", mixed),
     ("best-fit packing", packed),
 ]

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stablelens.llm import fingerprints, lines, mixing, packing, urls
+from stablelens.llm import fingerprints, lines, mixing, near_copies, packing, quality, urls, vectors
 
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 END_ID = 2
+KEPT_QUALITY = 0.3
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -49,3 +50,27 @@ def boilerplate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint, beside that of an edited copy and of the next document."""
     return fingerprints.compare_with_edits(read(spark, data_dir, "documents"))
+
+
+def _known_for(doc_id: str, part: int) -> Column:
+    """Whether a document lies in one of five parts, dealt by a checksum of its id."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == part
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score; a fifth of the documents is held out of the training."""
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_known_for("doc_id", 0), F.lit(False))
+    labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    return quality.score_quality(docs, quality.train_quality(docs, labels)).select(
+        "doc_id", held_out.alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= KEPT_QUALITY).cast("int").alias("predicted"))
+
+
+def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class of near copies, and whether it is the one to keep."""
+    return near_copies.near_copy_classes(read(spark, data_dir, "documents")).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links of cosine 0.98 or more within its label, and its component."""
+    return vectors.near_vectors(read(spark, data_dir, "embeddings"))

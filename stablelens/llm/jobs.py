@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stablelens.llm import fingerprints, lines, mixing, near_copies, packing, quality, urls, vectors
+from stablelens.llm import fingerprints, language_model, lines, mixing, near_copies, packing, passages, quality, urls, vectors
 
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 END_ID = 2
@@ -74,3 +74,17 @@ def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links of cosine 0.98 or more within its label, and its component."""
     return vectors.near_vectors(read(spark, data_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document stands elsewhere too, in strings of 200 bytes, and a digest of what remains."""
+    found = passages.remove_repeated_passages(read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", (F.col("n_bytes") - F.length("rest")).alias("n_removed"),
+                        F.size("spans").cast("bigint").alias("n_spans"), F.sha2("rest", 256).alias("kept_sha256"))
+
+
+def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a language model that a fifth of the documents is held out of."""
+    held_out = F.coalesce(_known_for("doc_id", 1), F.lit(False))
+    return language_model.score_texts(read(spark, data_dir, "documents"), ~held_out).select(
+        "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -7,8 +7,8 @@ agree in a sketch when they share these runs in the same order. Texts that agree
 sketch are candidates; an alignment within a band decides.
 
 Groups of copies may be of any size. Equal texts are merged first. In each bucket of candidates,
-members are compared with one pivot at a time, never all with all, until no pivot finds a
-new link; then every pair of members that is still in different groups is compared.
+members are compared with a few pivots, never all with all, which joins nearly all that
+belong together; then every pair of members that is still in different groups is compared.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stablelens.llm.components import connected_components
@@ -27,8 +27,13 @@ from stablelens.llm.text_hash import mix, shingles, text_slices, words
 
 WORDS_PER_RUN = 5
 SIMILARITY = 0.8
-# Texts at the threshold share all three runs of a sketch with a chance of about 0.5, and miss all sketches with one of 1 in 50,000.
-SKETCHES, RUNS_PER_SKETCH = 16, 3
+# Texts at the threshold agree in a sketch with a chance of 0.8**6, and in none of the 32 with one of 1 in 15,000.
+SKETCHES, RUNS_PER_SKETCH = 32, 6
+# A candidate's digest has one bit for each of so many smallest hashes. At the threshold, 102 of them differ on average, with a
+# standard deviation of 9.6; the chance that more than 144 do is about 1 in 100,000.
+DIGEST_BITS, DIGEST_DIFFERENCES = 1024, 144
+# Members of a bucket meet so many pivots in each round.
+PIVOTS = (1, 16)
 
 
 def labelled_runs(runs: np.ndarray) -> np.ndarray:
@@ -44,8 +49,18 @@ def labelled_runs(runs: np.ndarray) -> np.ndarray:
     return out
 
 
+def digest(runs: np.ndarray) -> np.ndarray:
+    """One bit of the smallest hash of ``runs`` for each of many hash functions."""
+    draw = np.random.default_rng(7)
+    factor, offset = (draw.integers(0, 2**32, DIGEST_BITS, dtype=np.uint32) | np.uint32(1) for _ in range(2))
+    lowest = np.full(DIGEST_BITS, 2**32 - 1, dtype=np.uint32)
+    for at in range(0, len(runs), 256):
+        lowest = np.minimum(lowest, (runs[at : at + 256, None] * factor + offset).min(axis=0))
+    return np.packbits((mix(lowest.astype(np.uint64)) & np.uint64(1)).astype(bool)).view(np.int64)
+
+
 def order_sketches(runs: np.ndarray) -> np.ndarray:
-    """One hash for each sketch: its smallest labelled runs, in text order."""
+    """One hash for each sketch, of its smallest labelled runs in text order."""
     seeds = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
     n = min(RUNS_PER_SKETCH, len(runs))
     lowest = np.empty((SKETCHES, n), dtype=np.int64)
@@ -104,18 +119,20 @@ def _sketched(docs: DataFrame) -> DataFrame:
 
 
 def _runs_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``(id, runs)``: the labelled runs of the named documents, as 32-bit values."""
+    """``(id, runs, digest, n_runs)``: the labelled runs of the named documents, as 32-bit values."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for _, data, offsets in text_slices(batch.column(1)):
                 runs, first = shingles(*words(data, offsets), WORDS_PER_RUN)
                 out += [np.unique(labelled_runs(runs[a:b]) >> np.uint64(32), return_index=True) for a, b in zip(first[:-1], first[1:], strict=True)]
-            packed = [values[np.argsort(at)].astype(np.uint32).tobytes() for values, at in out]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["id", "runs"])
+            ordered = [values[np.argsort(at)].astype(np.uint32) for values, at in out]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([r.tobytes() for r in ordered], pa.binary()), pa.array([digest(r) for r in ordered], pa.list_(pa.int64())),
+                 pa.array(map(len, ordered), pa.int32())], ["id", "runs", "digest", "n_runs"])
 
     named = docs.join(ids, F.col("doc_id") == F.col("id")).where(F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("h1"))
-    return named.select("id", F.col("text").cast("string")).mapInArrow(cut, "id bigint, runs binary").dropDuplicates(["id"])
+    return named.select("id", F.col("text").cast("string")).mapInArrow(cut, "id bigint, runs binary, digest array<bigint>, n_runs int").dropDuplicates(["id"])
 
 
 def _links(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
@@ -130,6 +147,13 @@ def _links(pairs: DataFrame, runs: DataFrame, least: float) -> DataFrame:
     return pairs.join(left, "u").join(right, "v").select("u", "v", "_a", "_b").mapInArrow(verify, "u bigint, v bigint")
 
 
+def _may_be_alike(a: str, b: str, least: float) -> Column:
+    """Whether two texts' numbers of runs and digests allow a similarity of ``least``."""
+    differ = sum(F.bit_count(F.col(f"{a}.digest")[i].bitwiseXOR(F.col(f"{b}.digest")[i])) for i in range(DIGEST_BITS // 64))
+    sizes = F.col(f"{a}.n_runs"), F.col(f"{b}.n_runs")
+    return (F.least(*sizes) >= F.greatest(*sizes) * least) & (differ <= DIGEST_DIFFERENCES)
+
+
 def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``(doc_id, class_id)`` for every row of ``docs``, which needs ``doc_id`` and ``text``.
 
@@ -141,29 +165,30 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     texts = saved(sketched.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "sketches")).alias("first"))
                   .select("h1", "h2", F.col("first.doc_id").alias("id"), "first.sketches"))
     members = texts.select("id", F.posexplode("sketches").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    members = saved(members.join(shared, ["band", "key"]).withColumn("component", F.col("id")))
+    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(members.join(shared, ["band", "key"]))
     runs = saved(_runs_of(docs, members.select("id").distinct().join(texts.select("id", "h1"), "id")))
-
-    links, round_ = None, 0
-    while True:
-        pivots = members.groupBy("band", "key").agg(
-            F.min(F.struct(F.xxhash64("id", F.lit(round_)).alias("o"), "id", "component")).alias("p"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "key", "p.id", "p.component")
-        pivots = pivots.toDF("band", "key", "pivot", "pivot_component")
-        pairs = members.join(pivots, ["band", "key"]).where("component <> pivot_component").select(
-            F.least("id", "pivot").alias("u"), F.greatest("id", "pivot").alias("v")).distinct()
+    # The text that agrees most with others, often the one that they were copied from, is the best pivot.
+    central = members.groupBy("id").agg((-F.sum("n")).alias("rank"))
+    members = saved(members.join(central.join(runs.drop("runs"), "id"), "id").select(
+        F.xxhash64("band", "key").alias("bucket"), F.struct("rank", "id", "digest", "n_runs").alias("m"), F.col("id").alias("component")))
+
+    links = None
+    for n in PIVOTS:
+        slot = F.pmod(F.xxhash64("m.id", F.lit(n)), F.lit(n))
+        pivots = members.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("m", "component")).alias("p"))
+        pivots = pivots.select("bucket", F.col("p.m").alias("pivot"), F.col("p.component").alias("pivot_component"))
+        met = members.join(pivots, (members["bucket"] == pivots["bucket"]) & (F.col("component") != F.col("pivot_component"))
+                           & _may_be_alike("m", "pivot", least))
+        pairs = met.select(F.least("m.id", "pivot.id").alias("u"), F.greatest("m.id", "pivot.id").alias("v")).distinct()
         found = saved(_links(pairs, runs, least))
-        if found.isEmpty():
-            break
         links = found if links is None else links.union(found)
-        members = saved(_labelled(members.drop("component"), links))
-        round_ += 1
-    apart = members.join(members.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                         .where("low < high").select("band", "key"), ["band", "key"])
-    a, b = apart.toDF("band", "key", "u", "cu"), apart.toDF("band", "key", "v", "cv")
-    rest = saved(_links(a.join(b, ["band", "key"]).where("cu < cv").select("u", "v").distinct(), runs, least))
-    links = rest if links is None else links.union(rest)
+        members = saved(_labelled(members.drop("component").withColumn("id", F.col("m.id")), links).drop("id"))
+    apart = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
+    apart = members.join(apart, "bucket")
+    a, b = apart.toDF("bucket", "a", "ca"), apart.toDF("bucket", "b", "cb")
+    rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("ca") < F.col("cb")) & _may_be_alike("a", "b", least))
+    links = saved(links.union(_links(rest.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct(), runs, least)))
     classes = _labelled(texts.select("h1", "h2", "id"), links).select("h1", "h2", F.col("component").alias("class_id"))
     return sketched.select("doc_id", "h1", "h2").join(classes, ["h1", "h2"]).select("doc_id", "class_id")
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stablelens.llm import fingerprints, language_model, lines, mixing, near_copies, packing, passages, quality, urls, vectors
+from stablelens.llm.storage import saved
 
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 END_ID = 2
@@ -31,7 +32,7 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and its source's target."""
-    docs = read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("words"))
+    docs = saved(read(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("words")))
     return mixing.mix_sources(docs, F.col("words")).select(
         "doc.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
 

@@ -42,8 +42,8 @@ def holder_legs(raw_transfers: DataFrame, assets: DataFrame, symbol: str) -> Dat
 def balances_from_legs(legs: DataFrame) -> DataFrame:
     """``balance = credits - debits``; NULL only when one side has no known amount."""
     sums = legs.groupBy("account").agg(
-        F.sum("credit_units").cast(RAW).alias("_in"),
-        F.sum("debit_units").cast(RAW).alias("_out"),
+        F.try_sum("credit_units").cast(RAW).alias("_in"),
+        F.try_sum("debit_units").cast(RAW).alias("_out"),
     )
     return sums.select("account", to_tokens((F.col("_in") - F.col("_out")).cast(RAW)).alias("balance"))
 
@@ -62,7 +62,7 @@ def top_holders(balances: DataFrame, k: int = 20) -> DataFrame:
     return balances.orderBy(F.col("balance").desc_nulls_last(), F.col("account").asc_nulls_last()).limit(k)
 
 
-def asset_supply_by_day(raw_transfers: DataFrame, assets: DataFrame) -> DataFrame:
+def asset_supply_by_day(raw_transfers: DataFrame, blocks: DataFrame, assets: DataFrame) -> DataFrame:
     """Circulating supply of every tracked asset at the end of each day, over all history.
 
     Per asset and UTC day, ``net_issuance`` is minted minus burned (a transfer
@@ -70,22 +70,30 @@ def asset_supply_by_day(raw_transfers: DataFrame, assets: DataFrame) -> DataFram
     both); unknown amounts add nothing. ``circulating_supply`` is the running
     sum of ``net_issuance`` over the asset's days up to that one, so it counts
     from the first delivered transfer: for data that starts after an asset's
-    launch it is the supply change since then. Rows without a time cannot be
-    placed on a day and are left out. Days are aggregated
+    launch it is the supply change since then. An event
+    delivered more than once, equal in transaction hash and log index, counts once. A transfer
+    without a time takes that of its block in ``blocks``; one whose block is missing too is left out. Days are aggregated
     first (map-side), so the running sum only orders one row per asset and day.
     """
-    staged = stage_token_transfers(raw_transfers, lookback_days=None).where(F.col("block_date").isNotNull())
+    times = blocks.groupBy("block_number").agg(F.min("block_timestamp").alias("_time"))
+    events = raw_transfers.groupBy("transaction_hash", "log_index").agg(
+        F.max(F.struct(*[c for c in raw_transfers.columns if c not in ("transaction_hash", "log_index")])).alias("_row")
+    ).select("transaction_hash", "log_index", "_row.*")
+    untimed = events.where(F.col("block_timestamp").isNull()).join(times, "block_number").withColumn(
+        "block_timestamp", F.col("_time")).select(events.columns)
+    events = events.where(F.col("block_timestamp").isNotNull()).unionByName(untimed)
+    staged = stage_token_transfers(events, lookback_days=None)
     tracked = tracked_transfer_units(staged, assets)
     minted = F.when(F.col("from_address") == F.lit(ZERO_ADDRESS), F.col("units18"))
     burned = F.when(F.col("to_address") == F.lit(ZERO_ADDRESS), F.col("units18"))
     keys = ["asset_name", "asset_symbol", "issuer"]
     daily = tracked.groupBy("block_date", *keys).agg(
-        F.coalesce(F.sum(minted), zero_raw()).cast(RAW).alias("_minted"),
-        F.coalesce(F.sum(burned), zero_raw()).cast(RAW).alias("_burned"),
+        F.coalesce(F.try_sum(minted), zero_raw()).cast(RAW).alias("_minted"),
+        F.coalesce(F.try_sum(burned), zero_raw()).cast(RAW).alias("_burned"),
     ).withColumn("_net", (F.col("_minted") - F.col("_burned")).cast(RAW))
     running = Window.partitionBy(*keys).orderBy("block_date").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
         "block_date", *keys,
         to_tokens(F.col("_net")).alias("net_issuance"),
-        to_tokens(F.sum("_net").over(running).cast(RAW)).alias("circulating_supply"),
+        to_tokens(F.try_sum("_net").over(running).cast(RAW)).alias("circulating_supply"),
     )

@@ -123,8 +123,8 @@ def daily_transaction_stats(with_receipts: DataFrame, distinct_count=F.count_dis
         distinct_count(F.col("from_address")).alias("active_senders"),
         distinct_count(F.col("to_address")).alias("active_receivers"),
         F.count_if(F.col("tx_status") == 1).alias("successful_transaction_count"),
-        F.sum("gas_used").cast(RAW).alias("total_gas_used"),
-        to_tokens(F.sum(fee_wei).cast(RAW)).alias("total_gas_paid_eth"),
+        F.try_sum("gas_used").cast(RAW).alias("total_gas_used"),
+        to_tokens(F.try_sum(fee_wei).cast(RAW)).alias("total_gas_paid_eth"),
     )
 
 
@@ -191,9 +191,9 @@ def daily_asset_flows(tracked_units: DataFrame) -> DataFrame:
     flows = tracked_units.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("transfer_count"),
         F.count_distinct("transaction_hash").alias("transaction_count"),
-        F.sum("units18").cast(RAW).alias("_volume"),
-        F.sum(_mint_units()).cast(RAW).alias("_minted"),
-        F.sum(_burn_units()).cast(RAW).alias("_burned"),
+        F.try_sum("units18").cast(RAW).alias("_volume"),
+        F.try_sum(_mint_units()).cast(RAW).alias("_minted"),
+        F.try_sum(_burn_units()).cast(RAW).alias("_burned"),
         F.count_if(F.col("from_address") == F.lit(ZERO_ADDRESS)).alias("mint_event_count"),
         F.count_if(F.col("to_address") == F.lit(ZERO_ADDRESS)).alias("burn_event_count"),
     )
@@ -214,7 +214,7 @@ def daily_network_share(tracked_units: DataFrame, network: DataFrame) -> DataFra
     daily = tracked_units.groupBy("block_date").agg(
         F.count(F.lit(1)).alias("stablecoin_transfer_count"),
         F.count_distinct("transaction_hash").alias("stablecoin_transaction_count"),
-        F.sum("units18").cast(RAW).alias("_volume"),
+        F.try_sum("units18").cast(RAW).alias("_volume"),
     )
     wallets = daily_active_wallets(tracked_units)
     network_counts = network.select("block_date", F.col("transaction_count").alias("network_transaction_count"))
@@ -276,8 +276,8 @@ def wallet_activity_from_legs(legs: DataFrame, flags: DataFrame) -> DataFrame:
         F.min("block_timestamp").alias("first_seen_at"),
         F.max("block_timestamp").alias("last_seen_at"),
         F.count_distinct("transaction_hash").alias("transaction_count"),
-        F.sum("inflow_units").cast(RAW).alias("_in"),
-        F.sum("outflow_units").cast(RAW).alias("_out"),
+        F.try_sum("inflow_units").cast(RAW).alias("_in"),
+        F.try_sum("outflow_units").cast(RAW).alias("_out"),
         F.count_distinct("block_date").alias("active_days"),
     )
     flagged = per_wallet.join(flags.withColumnRenamed("address", "wallet_address"), "wallet_address", "left")

@@ -105,28 +105,40 @@ def within_lookback(spark: SparkSession, data_dir: str, as_of=None, lookback_day
     return st.within_lookback(chain.token_transfers, _as_of(chain, as_of), lookback_days)
 
 
-def stage_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir).blocks
+def stage_blocks(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _staged(spark, data_dir, as_of, lookback_days).blocks
 
 
-def stage_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir).transactions
+def stage_transactions(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _staged(spark, data_dir, as_of, lookback_days).transactions
 
 
-def stage_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir).receipts
+def stage_receipts(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _staged(spark, data_dir, as_of, lookback_days).receipts
 
 
-def stage_token_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir).transfers
+def stage_token_transfers(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _staged(spark, data_dir, as_of, lookback_days).transfers
 
 
-def stage_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir).accounts
+def stage_accounts(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _staged(spark, data_dir, as_of, lookback_days).accounts
 
 
-def stage_assets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(spark, data_dir).assets
+def stage_assets(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _staged(spark, data_dir, as_of, lookback_days).assets
 
 
 STAGED_TABLES = ("staged_blocks", "staged_transactions", "staged_receipts", "staged_transfers", "staged_accounts",
@@ -151,13 +163,17 @@ def stage_chain_tables(spark: SparkSession, data_dir: str, as_of=None, lookback_
 # ---------------------------------------------------------------- joins and marts
 
 
-def tracked_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staged(spark, data_dir)
+def tracked_transfers(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    s = _staged(spark, data_dir, as_of, lookback_days)
     return m.tracked_transfers(s.transfers, s.assets)
 
 
-def transactions_with_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staged(spark, data_dir)
+def transactions_with_receipts(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    s = _staged(spark, data_dir, as_of, lookback_days)
     return m.transactions_with_receipts(s.transactions, s.receipts)
 
 
@@ -166,49 +182,71 @@ def contract_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.contract_flags(chain.accounts)
 
 
-def daily_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staged(spark, data_dir)
+def daily_transaction_stats(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    s = _staged(spark, data_dir, as_of, lookback_days)
     return m.daily_transaction_stats(m.transactions_with_receipts(s.transactions, s.receipts))
 
 
-def daily_block_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.daily_block_stats(_staged(spark, data_dir).blocks)
+def daily_block_stats(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return m.daily_block_stats(_staged(spark, data_dir, as_of, lookback_days).blocks)
 
 
-def daily_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir).network
+def daily_network_activity(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _marts(spark, data_dir, as_of, lookback_days).network
 
 
-def daily_asset_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.daily_asset_active_wallets(_staged(spark, data_dir).tracked_units())
+def daily_asset_active_wallets(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return m.daily_asset_active_wallets(_staged(spark, data_dir, as_of, lookback_days).tracked_units())
 
 
-def daily_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.daily_active_wallets(_staged(spark, data_dir).tracked_units())
+def daily_active_wallets(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return m.daily_active_wallets(_staged(spark, data_dir, as_of, lookback_days).tracked_units())
 
 
-def daily_asset_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir).flows
+def daily_asset_flows(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _marts(spark, data_dir, as_of, lookback_days).flows
 
 
-def daily_network_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir).share
+def daily_network_share(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _marts(spark, data_dir, as_of, lookback_days).share
 
 
-def wallet_legs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return m.wallet_legs(_staged(spark, data_dir).tracked_units())
+def wallet_legs(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return m.wallet_legs(_staged(spark, data_dir, as_of, lookback_days).tracked_units())
 
 
-def wallet_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _marts(spark, data_dir).wallets
+def wallet_activity(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return _marts(spark, data_dir, as_of, lookback_days).wallets
 
 
-def approx_daily_active_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ap.approx_daily_asset_active_wallets(_staged(spark, data_dir).tracked_units())
+def approx_daily_active_wallets(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return ap.approx_daily_asset_active_wallets(_staged(spark, data_dir, as_of, lookback_days).tracked_units())
 
 
-def approx_daily_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staged(spark, data_dir)
+def approx_daily_network_activity(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    s = _staged(spark, data_dir, as_of, lookback_days)
     return ap.approx_daily_network_activity(s.transactions, s.receipts, s.blocks)
 
 
@@ -223,126 +261,174 @@ def holder_balances(spark: SparkSession, data_dir: str, symbol: str = "CVD") ->
 def asset_supply_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracked asset's daily net issuance and end-of-day circulating supply, over all history."""
     chain, registry = read_inputs(spark, data_dir)
-    return ho.asset_supply_by_day(chain.token_transfers, st.stage_assets(registry))
+    return ho.asset_supply_by_day(chain.token_transfers, chain.blocks, st.stage_assets(registry))
 
 
 def top_holders(spark: SparkSession, data_dir: str, symbol: str = "CVD", k: int = 20) -> DataFrame:
     return ho.top_holders(holder_balances(spark, data_dir, symbol), k)
 
 
-def export_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.export_network(_marts(spark, data_dir).network)
+def export_network(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.export_network(_marts(spark, data_dir, as_of, lookback_days).network)
 
 
-def export_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.export_flows(_marts(spark, data_dir).flows)
+def export_flows(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.export_flows(_marts(spark, data_dir, as_of, lookback_days).flows)
 
 
-def export_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.export_share(_marts(spark, data_dir).share)
+def export_share(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.export_share(_marts(spark, data_dir, as_of, lookback_days).share)
 
 
-def export_wallets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.export_wallets(_marts(spark, data_dir).wallets)
+def export_wallets(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.export_wallets(_marts(spark, data_dir, as_of, lookback_days).wallets)
 
 
-def mint_burn_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.mint_burn_days(_marts(spark, data_dir).flows)
+def mint_burn_days(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.mint_burn_days(_marts(spark, data_dir, as_of, lookback_days).flows)
 
 
-def wallet_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.wallet_concentration(_marts(spark, data_dir).wallets)
+def wallet_concentration(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.wallet_concentration(_marts(spark, data_dir, as_of, lookback_days).wallets)
 
 
 def rank_wallets(
-    spark: SparkSession, data_dir: str, measure: str = "gross_inflow", segment: str = "EOAs", k: int = 25
-) -> DataFrame:
-    return rk.rank_wallets(_marts(spark, data_dir).wallets, measure, segment, k)
+    spark: SparkSession, data_dir: str, measure: str = "gross_inflow", segment: str = "EOAs", k: int = 25, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+    return rk.rank_wallets(_marts(spark, data_dir, as_of, lookback_days).wallets, measure, segment, k)
 
 
-def latest_asset_rows(spark: SparkSession, data_dir: str, symbol: str = "HLD", k: int = 20) -> DataFrame:
-    return rk.latest_asset_rows(_marts(spark, data_dir).flows, symbol, k)
+def latest_asset_rows(
+    spark: SparkSession, data_dir: str, symbol: str = "HLD", k: int = 20, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.latest_asset_rows(_marts(spark, data_dir, as_of, lookback_days).flows, symbol, k)
 
 
-def wallets_to_review(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.wallets_to_review(_marts(spark, data_dir).wallets, "absolute")
+def wallets_to_review(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.wallets_to_review(_marts(spark, data_dir, as_of, lookback_days).wallets, "absolute")
 
 
-def wallets_to_review_signed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.wallets_to_review(_marts(spark, data_dir).wallets, "signed")
+def wallets_to_review_signed(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.wallets_to_review(_marts(spark, data_dir, as_of, lookback_days).wallets, "signed")
 
 
-def wallet_type_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rk.wallet_type_mix(_marts(spark, data_dir).wallets)
+def wallet_type_mix(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rk.wallet_type_mix(_marts(spark, data_dir, as_of, lookback_days).wallets)
 
 
 # ---------------------------------------------------------------- reporting
 
 
-def network_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = _marts(spark, data_dir)
+def network_trend(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    marts = _marts(spark, data_dir, as_of, lookback_days)
     return rp.network_trend(marts.share, marts.network)
 
 
-def asset_metric_series(spark: SparkSession, data_dir: str, measure: str = "quantity_transferred") -> DataFrame:
-    return rp.asset_metric_series(_marts(spark, data_dir).flows, measure)
+def asset_metric_series(
+    spark: SparkSession, data_dir: str, measure: str = "quantity_transferred", as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rp.asset_metric_series(_marts(spark, data_dir, as_of, lookback_days).flows, measure)
 
 
-def issuance_long(spark: SparkSession, data_dir: str, symbol: str = "CVD") -> DataFrame:
-    return rp.issuance_long(_marts(spark, data_dir).flows, symbol)
+def issuance_long(
+    spark: SparkSession, data_dir: str, symbol: str = "CVD", as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rp.issuance_long(_marts(spark, data_dir, as_of, lookback_days).flows, symbol)
 
 
-def report_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.report_coverage(_marts(spark, data_dir))
+def report_coverage(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rp.report_coverage(_marts(spark, data_dir, as_of, lookback_days))
 
 
-def estimated_subset_share(spark: SparkSession, data_dir: str, symbols: Sequence[str] = SCOPE_SYMBOLS) -> DataFrame:
-    marts = _coerced(spark, data_dir)
+def estimated_subset_share(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] = SCOPE_SYMBOLS, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    marts = _coerced(spark, data_dir, as_of, lookback_days)
     return rp.estimated_subset_share(marts.flows, marts.network, symbols)
 
 
-def exact_subset_share(spark: SparkSession, data_dir: str, symbols: Sequence[str] = SCOPE_SYMBOLS) -> DataFrame:
-    s = _staged(spark, data_dir)
+def exact_subset_share(
+    spark: SparkSession, data_dir: str, symbols: Sequence[str] = SCOPE_SYMBOLS, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    s = _staged(spark, data_dir, as_of, lookback_days)
     network = m.daily_network_activity(s.transactions, s.receipts, s.blocks)
     return rp.exact_subset_share(s.tracked_units(), network, symbols)
 
 
-def latest_vs_prior_network(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.latest_vs_prior_network(_coerced(spark, data_dir).network)
+def latest_vs_prior_network(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rp.latest_vs_prior_network(_coerced(spark, data_dir, as_of, lookback_days).network)
 
 
-def overview_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = _coerced(spark, data_dir)
+def overview_kpis(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    marts = _coerced(spark, data_dir, as_of, lookback_days)
     return rp.overview_kpis(marts.network, marts.share)
 
 
-def asset_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return rp.asset_snapshot(_coerced(spark, data_dir).flows)
+def asset_snapshot(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return rp.asset_snapshot(_coerced(spark, data_dir, as_of, lookback_days).flows)
 
 
-def latest_day_highlights(spark: SparkSession, data_dir: str) -> DataFrame:
-    marts = _coerced(spark, data_dir)
+def latest_day_highlights(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    marts = _coerced(spark, data_dir, as_of, lookback_days)
     return rp.latest_day_highlights(marts.flows, marts.share, marts.network)
 
 
-def ops_summary(spark: SparkSession, data_dir: str, wallet_order: str = "absolute") -> DataFrame:
-    return br.ops_summary(_coerced(spark, data_dir), wallet_order)
+def ops_summary(
+    spark: SparkSession, data_dir: str, wallet_order: str = "absolute", as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return br.ops_summary(_coerced(spark, data_dir, as_of, lookback_days), wallet_order)
 
 
-def ops_brief(spark: SparkSession, data_dir: str, wallet_order: str = "absolute") -> DataFrame:
-    return br.ops_brief(ops_summary(spark, data_dir, wallet_order))
+def ops_brief(
+    spark: SparkSession, data_dir: str, wallet_order: str = "absolute", as_of: dt.date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return br.ops_brief(ops_summary(spark, data_dir, wallet_order, as_of, lookback_days))
 
 
-def scope_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    scoped = rp.scope_report(_coerced(spark, data_dir), SCOPE_START, SCOPE_END, SCOPE_SYMBOLS, SCOPE_SEGMENT)
+def scope_report(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    scoped = rp.scope_report(_coerced(spark, data_dir, as_of, lookback_days), SCOPE_START, SCOPE_END, SCOPE_SYMBOLS, SCOPE_SEGMENT)
     return scoped.share
 
 
-def scoped_dashboard_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def scoped_dashboard_view(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     """Refresh and publish the marts, read them back, coerce once, scope, and report the overview KPIs."""
     store = _folder(spark, "marts", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, None), LOOKBACK_DAYS)
+    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, as_of), lookback_days)
     marts = rp.coerce_marts(ms.read_marts(spark, store))
     scoped = rp.scope_report(marts, SCOPE_START, SCOPE_END, SCOPE_SYMBOLS, SCOPE_SEGMENT)
     kpis = rp.overview_kpis(scoped.network, scoped.share)
@@ -362,9 +448,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str, table: str = "transaction
     return q.duplicate_keys(ch.read_chain_table(spark, data_dir, table), column)
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    s = _staged(spark, data_dir)
-    marts = _marts(spark, data_dir)
+def quality_report(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    s = _staged(spark, data_dir, as_of, lookback_days)
+    marts = _marts(spark, data_dir, as_of, lookback_days)
     return q.quality_report({
         "monitored_assets": s.registry,
         "staged_assets": s.assets,
@@ -394,11 +482,13 @@ def refresh_marts(spark: SparkSession, data_dir: str, as_of=None, lookback_days:
     return result.report
 
 
-def refresh_marts_after_stop(spark: SparkSession, data_dir: str, stop_after: int = 2) -> DataFrame:
+def refresh_marts_after_stop(
+    spark: SparkSession, data_dir: str, stop_after: int = 2, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     """Stop a refresh after ``stop_after`` mart writes, rerun it, and count the published marts."""
     store = _folder(spark, "marts_after_stop", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    day = _as_of(chain, None)
+    day = _as_of(chain, as_of)
     written: list[str] = []
 
     def stop(name: str) -> None:
@@ -407,36 +497,45 @@ def refresh_marts_after_stop(spark: SparkSession, data_dir: str, stop_after: int
             raise rf.RefreshStopped(f"stopped after {name}")
 
     try:
-        rf.refresh_marts(spark, chain, registry, store, day, LOOKBACK_DAYS, on_written=stop)
+        rf.refresh_marts(spark, chain, registry, store, day, lookback_days, on_written=stop)
     except rf.RefreshStopped:
         pass
-    rf.refresh_marts(spark, chain, registry, store, day, LOOKBACK_DAYS)
+    rf.refresh_marts(spark, chain, registry, store, day, lookback_days)
     return ms.published_row_counts(spark, store)
 
 
-def incremental_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_daily_refresh(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     """Publish the marts for the day before, then advance them one day incrementally."""
     store = _folder(spark, "marts_incremental", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    day = _as_of(chain, None)
-    rf.refresh_marts(spark, chain, registry, store, day - dt.timedelta(days=1), LOOKBACK_DAYS)
-    rf.incremental_refresh(spark, chain, registry, store, day, LOOKBACK_DAYS)
+    day = _as_of(chain, as_of)
+    rf.refresh_marts(spark, chain, registry, store, day - dt.timedelta(days=1), lookback_days)
+    rf.incremental_refresh(spark, chain, registry, store, day, lookback_days)
     return ms.read_marts(spark, store).flows
 
 
-def export_mart_csvs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ex.export_marts_csv(rk.mart_exports(_marts(spark, data_dir)), _folder(spark, "exports", data_dir))
+def export_mart_csvs(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    return ex.export_marts_csv(rk.mart_exports(_marts(spark, data_dir, as_of, lookback_days)), _folder(spark, "exports", data_dir))
 
 
-def reload_exported_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reload_exported_marts(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     folder = _folder(spark, "exports", data_dir)
-    ex.export_marts_csv(rk.mart_exports(_marts(spark, data_dir)), folder)
+    ex.export_marts_csv(rk.mart_exports(_marts(spark, data_dir, as_of, lookback_days)), folder)
     return ex.coerce_text_marts(ex.read_mart_exports(spark, folder)).flows
 
 
-def build_ops_brief(spark: SparkSession, data_dir: str, wallet_order: str = "absolute") -> DataFrame:
+def build_ops_brief(
+    spark: SparkSession, data_dir: str, wallet_order: str = "absolute", as_of: dt.date | None = None,
+    lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     checkpoint_dir(spark)
-    brief = ops_brief(spark, data_dir, wallet_order).checkpoint()
+    brief = ops_brief(spark, data_dir, wallet_order, as_of, lookback_days).checkpoint()
     ex.write_brief_pack(brief, _folder(spark, "brief", data_dir))
     return brief
 
@@ -449,7 +548,7 @@ def _stream_paths(spark: SparkSession, job: str, data_dir: str) -> sj.StreamPath
 
 
 def _transfer_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sj.read_stream(spark, data_dir, schemas.TOKEN_TRANSFERS, "token_transfers.parquet")
+    return sj.read_table_stream(spark, f"{data_dir}/token_transfers.parquet", schemas.TOKEN_TRANSFERS)
 
 
 def stream_stage_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -457,28 +556,34 @@ def stream_stage_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _stream_paths(spark, "stream_stage_transfers", data_dir))
 
 
-def stream_daily_asset_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_asset_flows(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     chain, registry = read_inputs(spark, data_dir)
     return sj.stream_daily_asset_flows(
         _transfer_stream(spark, data_dir), st.stage_assets(registry),
-        _stream_paths(spark, "stream_daily_asset_flows", data_dir), _as_of(chain, None), LOOKBACK_DAYS)
+        _stream_paths(spark, "stream_daily_asset_flows", data_dir), _as_of(chain, as_of), lookback_days)
 
 
-def stream_daily_network_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_network_activity(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     chain, _ = read_inputs(spark, data_dir)
     return sj.stream_daily_network_activity(
-        sj.read_stream(spark, data_dir, schemas.TRANSACTIONS, "transactions.parquet"),
-        sj.read_stream(spark, data_dir, schemas.RECEIPTS, "receipts.parquet"),
-        sj.read_stream(spark, data_dir, schemas.BLOCKS, "blocks.parquet"),
-        _stream_paths(spark, "stream_daily_network_activity", data_dir), _as_of(chain, None),
-        LOOKBACK_DAYS)
+        sj.read_table_stream(spark, f"{data_dir}/transactions.parquet", schemas.TRANSACTIONS),
+        sj.read_table_stream(spark, f"{data_dir}/receipts.parquet", schemas.RECEIPTS),
+        sj.read_table_stream(spark, f"{data_dir}/blocks.parquet", schemas.BLOCKS),
+        _stream_paths(spark, "stream_daily_network_activity", data_dir), _as_of(chain, as_of),
+        lookback_days)
 
 
-def stream_wallet_activity_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_wallet_activity_upsert(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     chain, registry = read_inputs(spark, data_dir)
     return sj.stream_wallet_activity_upsert(
         _transfer_stream(spark, data_dir), st.stage_assets(registry), m.contract_flags(chain.accounts),
-        _stream_paths(spark, "stream_wallet_activity", data_dir), _as_of(chain, None), LOOKBACK_DAYS)
+        _stream_paths(spark, "stream_wallet_activity", data_dir), _as_of(chain, as_of), lookback_days)
 
 
 def stream_holder_balances(spark: SparkSession, data_dir: str, symbol: str = "CVD") -> DataFrame:
@@ -490,13 +595,17 @@ def stream_holder_balances(spark: SparkSession, data_dir: str, symbol: str = "CV
 # ---------------------------------------------------------------- graph
 
 
-def wallet_flow_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def wallet_flow_components(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     checkpoint_dir(spark)
-    return gr.wallet_flow_components(_staged(spark, data_dir).tracked_units())
+    return gr.wallet_flow_components(_staged(spark, data_dir, as_of, lookback_days).tracked_units())
 
 
-def fund_trace_hops(spark: SparkSession, data_dir: str) -> DataFrame:
+def fund_trace_hops(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
     checkpoint_dir(spark)
-    marts = _marts(spark, data_dir)
+    marts = _marts(spark, data_dir, as_of, lookback_days)
     review = rk.wallets_to_review(marts.wallets, "absolute")
-    return gr.fund_trace_hops(_staged(spark, data_dir).tracked_units(), review)
+    return gr.fund_trace_hops(_staged(spark, data_dir, as_of, lookback_days).tracked_units(), review)

@@ -1,5 +1,5 @@
 -- asset_supply_by_day: stated in plain SQL over the raw tables.
--- All history; rows without a time are left out. Amounts are exact integers of 10^-18 units.
+-- All history; each event once; a missing time is taken from the block. Amounts are exact integers of 10^-18 units.
 WITH
 staged_assets AS (
     SELECT lower(contract_address) AS contract_address, asset_name, upper(asset_symbol) AS asset_symbol,
@@ -7,15 +7,23 @@ staged_assets AS (
     FROM monitored_assets
     WHERE decimals BETWEEN 0 AND 18
 ),
+events AS (
+    SELECT t.*, coalesce(t.block_timestamp, b.at) AS at,
+           row_number() OVER (PARTITION BY transaction_hash, log_index
+                              ORDER BY t.block_timestamp DESC NULLS LAST) AS copy
+    FROM token_transfers t
+    LEFT JOIN (SELECT block_number, min(block_timestamp) AS at FROM blocks GROUP BY block_number) b
+           ON t.block_number = b.block_number
+),
 units AS (
-    SELECT CAST(timezone('UTC', t.block_timestamp) AS DATE) AS block_date, a.asset_name, a.asset_symbol, a.issuer,
+    SELECT CAST(timezone('UTC', t.at) AS DATE) AS block_date, a.asset_name, a.asset_symbol, a.issuer,
            lower(t.from_address) AS from_address, lower(t.to_address) AS to_address,
            CASE WHEN regexp_full_match(t.quantity, '[0-9]{1,38}')
                  AND CAST(t.quantity AS HUGEINT) < CAST('1' || repeat('0', CAST(20 + a.decimals AS INTEGER)) AS HUGEINT)
                 THEN CAST(t.quantity AS HUGEINT) * CAST('1' || repeat('0', CAST(18 - a.decimals AS INTEGER)) AS HUGEINT)
            END AS units
-    FROM token_transfers t JOIN staged_assets a ON lower(t.address) = a.contract_address
-    WHERE t.block_timestamp IS NOT NULL
+    FROM events t JOIN staged_assets a ON lower(t.address) = a.contract_address
+    WHERE t.copy = 1 AND t.at IS NOT NULL
 ),
 daily AS (
     SELECT block_date, asset_name, asset_symbol, issuer,

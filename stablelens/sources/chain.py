@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DecimalType, DoubleType, FloatType, StringType, StructType, TimestampNTZType, TimestampType
 
 from stablelens import schemas
 
@@ -34,6 +34,10 @@ def _conform_column(column: Column, stored, declared) -> Column:
     if stored == declared:
         return column
     if isinstance(declared, StringType):
+        if isinstance(stored, (DecimalType, DoubleType, FloatType)):
+            # A whole number is written in plain digits, without a fraction or an exponent.
+            whole = column.try_cast("decimal(38,0)")
+            return F.when(whole == column, whole.cast("string")).otherwise(column.cast("string"))
         return column.cast("string")
     if isinstance(declared, TimestampType) and isinstance(stored, TimestampNTZType):
         return F.convert_timezone(F.lit("UTC"), F.current_timezone(), column).cast(TimestampType())
@@ -163,10 +167,10 @@ def load_asset_registry(registry: DataFrame) -> RegistryLoad:
     )
 
 
-def report_rejected_registry_rows(load: RegistryLoad, max_rows: int = 1000) -> list[dict]:
-    """Log the rejected registry rows and return them. The registry is a small seed."""
-    rows = [r.asDict() for r in load.rejected.limit(max_rows).collect()]
-    for row in rows:
+def report_rejected_registry_rows(load: RegistryLoad) -> int:
+    """Log every rejected registry row, one at a time, and return how many there are."""
+    count = 0
+    for count, row in enumerate(load.rejected.toLocalIterator(), 1):
         log.warning("registry row rejected, decimals %s cannot stay exact at 18 places: %s",
-                    row.get("decimals"), row)
-    return rows
+                    row["decimals"], row.asDict())
+    return count

@@ -21,11 +21,13 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stablelens import schemas
+from stablelens.functions.dates import lookback_start, utc_date
 from stablelens.functions.amounts import RAW, to_tokens, zero_raw
 from stablelens.operators import marts as m
 from stablelens.operators.common import broadcast_if_small
@@ -74,6 +76,31 @@ def read_stream(
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream a table that is one Parquet file or a folder of part files, with a declared schema."""
+    # A stream's plain path must be a folder; a pattern that fits this one path may also name a file.
+    return spark.readStream.schema(schema).parquet(f"{path[:-1]}[{path[-1]}]")
+
+
+def _written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table at ``path``, or None if nothing has been written there yet. Any other fault is raised."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
+
+
+def _mart(spark: SparkSession, path: str, schema: StructType, day: Column, as_of: dt.date, lookback_days: int) -> DataFrame:
+    """The written mart without rows whose ``day`` has left the window."""
+    table = _written(spark, path)
+    if table is None:
+        return spark.createDataFrame([], schema)
+    first = lookback_start(as_of, lookback_days)
+    return table.where(day >= F.lit(first)).select(*schema.fieldNames())
+
+
 def _run_available(writer) -> None:
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
@@ -132,16 +159,13 @@ def stream_daily_asset_flows(
                           paths.table, "block_date")
 
     _run_available(source.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint))
-    return read_flows_table(spark, paths)
+    return _mart(spark, paths.table, schemas.FLOWS_MART, F.col("block_date"), as_of, lookback_days)
 
 
 def read_flows_table(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    try:
-        table = spark.read.parquet(paths.table)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return spark.createDataFrame([], schemas.FLOWS_MART)
-        raise
+    table = _written(spark, paths.table)
+    if table is None:
+        return spark.createDataFrame([], schemas.FLOWS_MART)
     return table.select(*schemas.FLOWS_MART.fieldNames())
 
 
@@ -217,19 +241,11 @@ def stream_daily_network_activity(
                           paths.table, "block_date")
 
     _run_available(stream.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint))
-    try:
-        table = spark.read.parquet(paths.table)
-    except Exception:
-        return spark.createDataFrame([], schemas.NETWORK_MART)
-    return table.select(*schemas.NETWORK_MART.fieldNames())
+    return _mart(spark, paths.table, schemas.NETWORK_MART, F.col("block_date"), as_of, lookback_days)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+    return _written(spark, path) is not None
 
 
 # ---------------------------------------------------------------- wallet mart
@@ -252,6 +268,7 @@ def stream_wallet_activity_upsert(
     """
     spark = source.sparkSession
     log_path = paths.log("legs")
+    first = lookback_start(as_of, lookback_days)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = stage_token_transfers(batch, as_of, lookback_days)
@@ -260,20 +277,21 @@ def stream_wallet_activity_upsert(
             .withColumn("wallet_bucket", wallet_bucket(F.col("wallet_address"), buckets)) \
             .withColumn("batch_id", F.lit(batch_id))
         _write_partitions(legs, log_path, "wallet_bucket", "batch_id")
-        touched = _touched(legs, "wallet_bucket")
+        rebuild(_touched(legs, "wallet_bucket"))
+
+    def rebuild(touched: list) -> None:
         if not touched:
             return
-        logged = _read_log(spark, log_path, "wallet_bucket", touched)
+        logged = _read_log(spark, log_path, "wallet_bucket", touched).where(F.col("block_date") >= F.lit(first))
         rows = m.wallet_activity_from_legs(logged.drop("wallet_bucket"), flags) \
             .withColumn("wallet_bucket", wallet_bucket(F.col("wallet_address"), buckets))
         _write_partitions(rows, paths.table, "wallet_bucket")
 
     _run_available(source.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint))
-    try:
-        table = spark.read.parquet(paths.table)
-    except Exception:
-        return spark.createDataFrame([], schemas.WALLET_MART)
-    return table.select(*schemas.WALLET_MART.fieldNames())
+    log = _written(spark, log_path)
+    if log is not None:  # wallets lose what has left the window since the last run
+        rebuild(_touched(log.where(F.col("block_date") < F.lit(first)), "wallet_bucket"))
+    return _mart(spark, paths.table, schemas.WALLET_MART, utc_date(F.col("last_seen_at")), as_of, lookback_days)
 
 
 # ---------------------------------------------------------------- holder balances

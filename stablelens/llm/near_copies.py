@@ -185,9 +185,11 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         links = found if links is None else links.union(found)
         members = saved(_labelled(members.drop("component").withColumn("id", F.col("m.id")), links).drop("id"))
     apart = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    apart = members.join(apart, "bucket")
-    a, b = apart.toDF("bucket", "a", "ca"), apart.toDF("bucket", "b", "cb")
-    rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("ca") < F.col("cb")) & _may_be_alike("a", "b", least))
+    own = members.groupBy("m.id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))  # at most one for each sketch
+    apart = members.join(apart, "bucket").withColumn("id", F.col("m.id")).join(own, "id").select("bucket", "m", "component", "own")
+    a, b = apart.toDF("bucket", "a", "ca", "own_a"), apart.toDF("bucket", "b", "cb", "own_b")
+    first = F.element_at(F.array_intersect("own_a", "own_b"), 1)  # a pair that shares several buckets is met in one
+    rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("ca") < F.col("cb")) & _may_be_alike("a", "b", least) & (first == a["bucket"]))
     links = saved(links.union(_links(rest.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct(), runs, least)))
     classes = _labelled(texts.select("h1", "h2", "id"), links).select("h1", "h2", F.col("component").alias("class_id"))
     return sketched.select("doc_id", "h1", "h2").join(classes, ["h1", "h2"]).select("doc_id", "class_id")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stablelens.operators.common import nulls_as_zero, union_all
 from stablelens.operators.marts import daily_network_share
-from stablelens.operators.rankings import filter_wallet_segment
+from stablelens.operators.rankings import filter_wallet_segment, wallet_type_mix
 
 PRIOR_ROWS = 7
 
@@ -353,3 +353,22 @@ def latest_day_highlights(flows: DataFrame, share: DataFrame, network: DataFrame
         F.coalesce(F.col("net_issuance").cast("double"), F.lit(0.0)).alias("net_issuance"),
         F.coalesce(F.col("active_wallet_count"), F.lit(0)).cast("bigint").alias("active_wallet_count"),
     )
+
+
+ASSET_FIGURES = ("quantity_transferred", "net_issuance", "minted_quantity", "burned_quantity", "active_wallet_count", "transfer_count",
+                 "prior_avg_active_wallets")
+
+
+def dashboard_figures(marts: MartSet) -> DataFrame:
+    """The dashboard's headline figures as rows of ``(section, item, measure, figure)``, from the four marts alone."""
+    marts = coerce_marts(marts)
+
+    def figures(section: str, rows: DataFrame, item: str, measures: Sequence[str]) -> DataFrame:
+        entries = [F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("figure")) for m in measures]
+        return rows.select(F.lit(section).alias("section"), F.col(item).alias("item"), F.inline(F.array(*entries)))
+
+    return union_all([
+        figures("overview", overview_kpis(marts.network, marts.share), "kpi", ("latest", "prior_avg", "delta")),
+        figures("assets", asset_snapshot(marts.flows), "asset_symbol", ASSET_FIGURES),
+        figures("wallets", wallet_type_mix(marts.wallets), "segment", ("wallet_count",)),
+    ])

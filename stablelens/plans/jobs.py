@@ -19,10 +19,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stablelens import schemas
+from stablelens.operators import anomalies as an
 from stablelens.operators import approx as ap
 from stablelens.operators import brief as br
 from stablelens.operators import graph as gr
 from stablelens.operators import holders as ho
+from stablelens.operators import ledger as lg
 from stablelens.operators import marts as m
 from stablelens.operators import quality as q
 from stablelens.operators import rankings as rk
@@ -264,6 +266,26 @@ def asset_supply_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return ho.asset_supply_by_day(chain.token_transfers, chain.blocks, st.stage_assets(registry))
 
 
+def holder_balance_history(spark: SparkSession, data_dir: str, symbol: str = "CVD") -> DataFrame:
+    """End-of-day balances of every account in one asset, each with the days that it holds for."""
+    chain, registry = read_inputs(spark, data_dir)
+    return ho.holder_balance_history(chain.token_transfers, chain.blocks, st.stage_assets(registry), symbol)
+
+
+def holder_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tracked asset, how many hold it and how much of it lies with the largest holders."""
+    chain, registry = read_inputs(spark, data_dir)
+    return ho.holder_concentration(chain.token_transfers, st.stage_assets(registry))
+
+
+def clean_transfer_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ledger of tracked transfers and its quarantine table; returns the ledger."""
+    chain, registry = read_inputs(spark, data_dir)
+    entries = lg.ledger_entries(chain.token_transfers, chain.blocks, st.stage_assets(registry))
+    ledger, _ = lg.write_ledger(entries, _folder(spark, "transfer_ledger", data_dir))
+    return ledger
+
+
 def top_holders(spark: SparkSession, data_dir: str, symbol: str = "CVD", k: int = 20) -> DataFrame:
     return ho.top_holders(holder_balances(spark, data_dir, symbol), k)
 
@@ -435,9 +457,54 @@ def scoped_dashboard_view(
     return kpis.withColumn("share_is_estimated", F.lit(scoped.share_is_estimated))
 
 
+def dashboard_figures(spark: SparkSession, store: str) -> DataFrame:
+    """Headline figures from the marts last published in ``store``; fails if one is missing."""
+    return rp.dashboard_figures(ms.read_marts(spark, store))
+
+
+def refreshed_dashboard_figures(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Publish the marts of an input folder, then report from what was published."""
+    store = _folder(spark, f"dashboard_marts_{lookback_days}", data_dir)
+    chain, registry = read_inputs(spark, data_dir)
+    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, as_of), lookback_days)
+    return dashboard_figures(spark, store)
+
+
+def flow_anomaly_days(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Days on which an asset's volume or net issuance is far from its trailing mean."""
+    return an.flow_anomaly_days(_marts(spark, data_dir, as_of, lookback_days).flows)
+
+
+def flow_anomaly_drivers(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """The wallets behind each day of unusual volume."""
+    units = _staged(spark, data_dir, as_of, lookback_days).tracked_units()
+    return an.flow_anomaly_drivers(m.daily_asset_flows(units), units)
+
+
+def volume_change_by_asset(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Each asset's part in the latest change of volume."""
+    return an.volume_change_by_asset(_marts(spark, data_dir, as_of, lookback_days).flows)
+
+
 # ---------------------------------------------------------------- checks
 
 
+def receipt_coverage(
+    spark: SparkSession, data_dir: str, as_of: dt.date | None = None, lookback_days: int = LOOKBACK_DAYS,
+) -> DataFrame:
+    """Per day, transactions without a receipt and receipts that the receipt join misses."""
+    s = _staged(spark, data_dir, as_of, lookback_days)
+    return q.receipt_coverage(s.transactions, s.receipts)
+
+
 def null_violations(spark: SparkSession, data_dir: str, table: str = "token_transfers",
                     column: str = "to_address") -> DataFrame:
     return q.null_violations(ch.read_chain_table(spark, data_dir, table), column)

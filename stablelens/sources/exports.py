@@ -1,17 +1,17 @@
 """CSV exports of the marts, their reload with the dashboard's coercion, and brief files.
 
 The exports are small by construction (one row per day, per day and asset, or
-a top-k of wallets), so each is written as a single CSV part inside a folder
-named after the file. Amounts are written as plain decimal text, because the
+a top-k of wallets), so each is written as a single file. Amounts are written as plain decimal text, because the
 CSV writer would print a small decimal in exponent form.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -43,10 +43,30 @@ def _plain_text(df: DataFrame) -> DataFrame:
     ])
 
 
+def _write_file(writer: DataFrameWriter, path: str) -> None:
+    """Write one part with ``writer`` and put it in place as the plain file ``path``, replacing an earlier one.
+
+    The file appears whole or not at all, on any storage that Spark writes to.
+    """
+    spark = writer._spark
+    parts = f"{path}.parts-{uuid.uuid4().hex}"
+    writer.save(parts)
+    fs_classes = spark._jvm.org.apache.hadoop.fs
+    folder = fs_classes.Path(parts)
+    settings = spark._jsc.hadoopConfiguration()
+    store = folder.getFileSystem(settings)
+    (part,) = [f.getPath() for f in store.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    rename = getattr(fs_classes, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    fs_classes.FileContext.getFileContext(store.getUri(), settings).rename(part, store.makeQualified(fs_classes.Path(path)), replace)
+    store.delete(folder, True)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """One ordered CSV part with a header; ``df`` must be small (an export)."""
-    _plain_text(df).coalesce(1).write.mode("overwrite").option("header", "true").option("escape", '"') \
-        .option("encoding", "UTF-8").option("dateFormat", "yyyy-MM-dd").csv(path)
+    """One ordered CSV file with a header and every text as it is; ``df`` must be small (an export)."""
+    _write_file(_plain_text(df).coalesce(1).write.format("csv").options(
+        header=True, escape='"', encoding="UTF-8", dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False), path)
 
 
 def export_marts_csv(exports: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -127,10 +147,9 @@ class BriefFiles:
 
 
 def write_brief_pack(brief: DataFrame, folder: str) -> BriefFiles:
-    """Write the brief's JSON and Markdown (plus a newline) as two one-part text outputs."""
+    """Write the brief's JSON and Markdown, each with a last newline, as two text files."""
     base = folder.rstrip("/")
     paths = BriefFiles(f"{base}/{BRIEF_JSON}", f"{base}/{BRIEF_MARKDOWN}")
-    brief.select(F.col("json").alias("value")).coalesce(1).write.mode("overwrite").text(paths.json_path)
-    brief.select(F.col("markdown").alias("value")).coalesce(1).write.mode("overwrite") \
-        .option("lineSep", "\n").text(paths.markdown_path)
+    for column, path in (("json", paths.json_path), ("markdown", paths.markdown_path)):
+        _write_file(brief.select(F.col(column).alias("value")).coalesce(1).write.format("text").option("lineSep", "\n"), path)
     return paths

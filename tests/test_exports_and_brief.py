@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 import datetime as dt
-import glob
 import json
 import tempfile
 from pathlib import Path
@@ -19,12 +18,6 @@ from stablelens.plans.build import build_marts, read_inputs, stage_inputs
 from stablelens.sources import exports as ex
 
 
-def _one_part(folder: str) -> str:
-    parts = glob.glob(f"{folder}/part-*")
-    assert len(parts) == 1
-    return parts[0]
-
-
 @pytest.fixture(scope="module")
 def exported(spark, odd_dir):
     chain, registry = read_inputs(spark, odd_dir)
@@ -37,7 +30,7 @@ def exported(spark, odd_dir):
 def test_four_files_with_headers_in_export_order(spark, exported):
     marts, folder, counts = exported
     assert set(counts) == set(ex.EXPORT_FILES.values())
-    with open(_one_part(f"{folder}/stablecoin_daily_flows.csv"), encoding="utf-8") as fh:
+    with open(f"{folder}/stablecoin_daily_flows.csv", encoding="utf-8") as fh:
         rows = list(csv.DictReader(fh))
     assert len(rows) == counts["stablecoin_daily_flows.csv"] == marts.flows.count()
     expected = [(str(r["block_date"]), r["asset_symbol"]) for r in rk.export_flows(marts.flows).collect()]
@@ -57,6 +50,17 @@ def test_reload_coerces_text_like_the_dashboard(spark, exported):
     assert dict(wallets.dtypes)["is_contract"] == "boolean"
 
 
+def test_text_keeps_its_spaces_and_a_new_export_replaces_the_old(spark, tmp_path):
+    # Made-up names with spaces, a quote, a comma and a line break.
+    path = str(tmp_path / "names.csv")
+    ex.write_csv(spark.createDataFrame([("old",)], "name string"), path)
+    names = ["  Coin ", 'a "b", c', "two\nlines"]
+    ex.write_csv(spark.createDataFrame([(n,) for n in names], "name string"), path)
+    with open(path, encoding="utf-8", newline="") as fh:
+        assert sorted(r["name"] for r in csv.DictReader(fh)) == sorted(names)
+    assert [p.name for p in tmp_path.iterdir() if not p.name.startswith(".")] == ["names.csv"]
+
+
 def test_reload_fails_when_a_file_is_missing(spark):
     with pytest.raises(Exception):
         ex.read_mart_exports(spark, tempfile.mkdtemp(prefix="stablelens-empty-")).flows.collect()
@@ -86,9 +90,9 @@ def test_brief_files_hold_the_summary(spark, odd_dir):
 
     folder = Path(tempfile.mkdtemp(prefix="stablelens-brief-"))
     paths = ex.write_brief_pack(br.ops_brief(summary), str(folder))
-    text = Path(_one_part(paths.markdown_path)).read_text(encoding="utf-8")
+    text = Path(paths.markdown_path).read_text(encoding="utf-8")
     assert text == row["markdown"] + "\n"
-    assert json.loads(Path(_one_part(paths.json_path)).read_text(encoding="utf-8")) == doc
+    assert json.loads(Path(paths.json_path).read_text(encoding="utf-8")) == doc
 
 
 def test_json_keeps_nulls(spark, odd_dir):

@@ -43,23 +43,29 @@ HOT_SHARE_DIVISOR = 1000
 HOT_MIN_ROWS = 100_000
 
 
+def hot_keys(df: DataFrame, key: str, min_hot_rows: int = HOT_MIN_ROWS) -> DataFrame | None:
+    """``(_hot_key)``: keys holding at least 1/1000 of the rows (and ``min_hot_rows``), or None without any.
+
+    They are found with a map-side-combined count. A table that is joined again and again needs this once.
+    """
+    threshold = max(min_hot_rows, df.count() // HOT_SHARE_DIVISOR, 1)
+    hot = (df.groupBy(F.col(key).alias("_hot_key")).count().where(F.col("count") >= threshold)
+           .select("_hot_key").checkpoint())
+    return None if hot.isEmpty() else hot
+
+
 def lookup_join(
-    big: DataFrame, big_key: str, lookup: DataFrame, lookup_key: str, how: str = "inner",
-    min_hot_rows: int = HOT_MIN_ROWS,
+    big: DataFrame, big_key: str, lookup: DataFrame, lookup_key: str, hot: DataFrame | None, how: str = "inner",
 ) -> DataFrame:
     """Join ``big`` to ``lookup`` (at most one row per key) without a hot task.
 
-    Keys of ``big`` holding at least 1/1000 of its rows (and ``min_hot_rows``)
-    are found with a map-side-combined count. Their rows stay where they are
+    ``hot`` holds the keys that :func:`hot_keys` finds in ``big``. Their rows stay where they are
     and meet the matching lookup rows, at most 1000, through a broadcast; all
     other keys take an ordinary shuffle join. ``how`` is ``inner`` or ``left``.
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    threshold = max(min_hot_rows, big.count() // HOT_SHARE_DIVISOR, 1)
-    hot = (big.groupBy(F.col(big_key).alias("_hot_key")).count().where(F.col("count") >= threshold)
-           .select("_hot_key").checkpoint())
-    if hot.limit(1).count() == 0:
+    if hot is None:
         return big.join(lookup, big[big_key] == lookup[lookup_key], how)
     hot_b = F.broadcast(hot)
     big_hot = big.join(hot_b, big[big_key] == hot_b["_hot_key"], "left_semi")

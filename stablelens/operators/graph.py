@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stablelens.operators.common import HOT_MIN_ROWS, lookup_join
+from stablelens.operators.common import HOT_MIN_ROWS, hot_keys, lookup_join
 from stablelens.operators.marts import is_real_wallet
 
 TRACE_HOPS = 3
@@ -55,14 +55,15 @@ def wallet_flow_components(tracked: DataFrame, min_hot_rows: int = HOT_MIN_ROWS)
     changes nothing, with every wallet labelled by its component's minimum.
     """
     edges = _undirected(transfer_links(tracked)).checkpoint()
+    hubs = hot_keys(edges, "src", min_hot_rows)
     labels = graph_wallets(tracked).select("wallet_address", F.col("wallet_address").alias("label")).checkpoint()
     while True:
-        offered = lookup_join(edges, "src", labels, "wallet_address", "inner", min_hot_rows).select(
+        offered = lookup_join(edges, "src", labels, "wallet_address", hubs).select(
             F.col("dst").alias("wallet_address"), F.col("label")
         )
-        spread = labels.unionByName(offered).groupBy("wallet_address").agg(F.min("label").alias("label"))
+        spread = labels.unionByName(offered).groupBy("wallet_address").agg(F.min("label").alias("label")).checkpoint()
         hop = spread.select(F.col("wallet_address").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = lookup_join(spread, "label", hop, "_via", "left", min_hot_rows).select(
+        jumped = lookup_join(spread, "label", hop, "_via", hot_keys(spread, "label", min_hot_rows), "left").select(
             "wallet_address", F.least(F.col("label"), F.coalesce(F.col("_via_label"), F.col("label"))).alias("label")
         ).checkpoint()
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "wallet_address") \
@@ -83,8 +84,9 @@ def trace_from(
     reached = seeds.select("wallet_address").where(F.col("wallet_address").isNotNull()).distinct() \
         .withColumn("hops", F.lit(0).cast("bigint")).checkpoint()
     frontier = reached.select("wallet_address")
+    hubs = hot_keys(links, "src", min_hot_rows)
     for hop in range(1, max_hops + 1):
-        nxt = lookup_join(links, "src", frontier, "wallet_address", "inner", min_hot_rows).select(
+        nxt = lookup_join(links, "src", frontier, "wallet_address", hubs).select(
             F.col("dst").alias("wallet_address")
         ).distinct()
         fresh = nxt.join(reached, "wallet_address", "left_anti").checkpoint()

@@ -88,13 +88,13 @@ def test_hot_keys_take_the_broadcast_path_with_the_same_result(spark, odd_dir):
 
 
 def test_lookup_join_splits_a_hot_key(spark):
-    from stablelens.operators.common import lookup_join
+    from stablelens.operators.common import hot_keys, lookup_join
 
     big = spark.createDataFrame([("hot", i) for i in range(50)] + [("cold", 1), (None, 2), ("gone", 3)],
                                 "k string, v bigint")
     lookup = spark.createDataFrame([("hot", "H"), ("cold", "C")], "key string, name string")
     for how in ("inner", "left"):
-        split = sorted(((r["k"], r["v"], r["name"]) for r in lookup_join(big, "k", lookup, "key", how, 10).collect()),
+        split = sorted(((r["k"], r["v"], r["name"]) for r in lookup_join(big, "k", lookup, "key", hot_keys(big, "k", 10), how).collect()),
                        key=str)
         joined = big.join(lookup, big["k"] == lookup["key"], how)
         plain = sorted(((r["k"], r["v"], r["name"]) for r in joined.collect()), key=str)

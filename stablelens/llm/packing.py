@@ -93,6 +93,7 @@ class ByteTokenizer:
     """Token ids of texts, as little-endian 32-bit bytes, for a byte-level BPE tokenizer's JSON file.
 
     The file's vocabulary is handed to ``tiktoken``, which gives the same ids as ``tokenizers`` in a third of the time.
+    A special token's name in a text becomes that token, as it does there.
     """
 
     def __init__(self, tokenizer_json: str):
@@ -103,12 +104,12 @@ class ByteTokenizer:
         other = [b for b in range(256) if b not in plain]
         byte = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(other)}
         content = json.loads(tokenizer_json)
-        special = {t["content"] for t in content["added_tokens"]}
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
         ranks = {bytes(map(byte.__getitem__, token)): i for token, i in content["model"]["vocab"].items() if token not in special}
-        self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._encoding = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
     def encode(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), dtype="<u4").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), dtype="<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_json: str, end_id: int, capacity: int = 1024, keep_ids: bool = False) -> DataFrame:

@@ -47,7 +47,6 @@ def test_round_trip_of_whole_texts(make_docs, odd_rows, tokenizer_json):
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     rows = odd_rows + [(20 + i, t, "s") for i, t in enumerate(
         ["a  b", "a \n b", "\n\na b \n", " a", "a ", "it's 12 o'clock\u00a0now \u2003x", "a\x1c b", "<|endoftext|> x <|endoftext|>", "tab\t tab \tx",
          "".join(map(chr, range(1, 0x3000, 7))), "don't we'll I'M 3rd ½ ²x _a__b"])]

@@ -23,23 +23,33 @@ def _stars(edges: DataFrame, larger_only: bool) -> DataFrame:
         moved = moved.where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     else:
         moved = moved.select(F.col("v").alias("u"), F.col("low").alias("v")).union(lowest.select("u", F.col("low").alias("v")))
-    return moved.where("u <> v").distinct()
+    return moved.where("u <> v")
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for every node that has an edge ``(u, v)``; ``component`` is its smallest node.
+def _unfinished(edges: DataFrame) -> bool:
+    """Whether some node has two links, or links to a node that links on."""
+    ends = edges.select(F.explode(F.array(F.struct(F.col("u").alias("node"), F.lit(1).alias("out"), F.lit(0).alias("into")),
+                                          F.struct(F.col("v").alias("node"), F.lit(0).alias("out"), F.lit(1).alias("into")))).alias("end"))
+    nodes = ends.groupBy("end.node").agg(F.sum("end.out").alias("out"), F.max("end.into").alias("into"))
+    return nodes.where("out + into > 1 and out > 0").agg(F.count("*").alias("n")).first()["n"] > 0
+
+
+def contracted(edges: DataFrame) -> DataFrame:
+    """One link ``(u, v)`` from every node of the saved table ``edges`` to the smallest node ``v`` of its component.
 
-    Each round links nodes to the smallest node that they or their neighbours know, which
-    at least halves the distance to it; the number of rounds grows with the logarithm of the
+    The smallest nodes themselves have no row. Each round links nodes to the smallest node that they or their
+    neighbours know, which at least halves the distance to it; the number of rounds grows with the logarithm of the
     largest component. Rounds are saved, so a lost executor costs one round. Self-links and NULLs are ignored.
     """
-    edges = saved(edges.where("u <> v").select("u", "v").distinct())
-    state = None
+    edges = edges.select("u", "v").where("u <> v")
     while True:
-        edges = saved(_stars(_stars(edges, larger_only=True), larger_only=False))
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % (1 << 31))).first()
-        if seen == state:
-            break
-        state = seen
-    return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
-        edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())
+        edges = saved(_stars(_stars(edges, larger_only=True), larger_only=False).distinct())
+        if not _unfinished(edges):
+            return edges
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that has an edge ``(u, v)``; ``component`` is its smallest node."""
+    links = contracted(saved(edges.where("u <> v").select("u", "v").distinct()))
+    return links.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
+        links.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

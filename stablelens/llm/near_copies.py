@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stablelens.llm.components import connected_components
+from stablelens.llm.components import contracted
 from stablelens.llm.storage import saved
 from stablelens.llm.text_hash import mix, shingles, text_slices, words
 
@@ -182,7 +182,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
                            & _may_be_alike("m", "pivot", least))
         pairs = met.select(F.least("m.id", "pivot.id").alias("u"), F.greatest("m.id", "pivot.id").alias("v")).distinct()
         found = saved(_links(pairs, runs, least))
-        links = found if links is None else links.union(found)
+        links = contracted(found if links is None else links.union(found))
         members = saved(_labelled(members.drop("component").withColumn("id", F.col("m.id")), links).drop("id"))
     apart = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
     own = members.groupBy("m.id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))  # at most one for each sketch
@@ -190,15 +190,14 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     a, b = apart.toDF("bucket", "a", "ca", "own_a"), apart.toDF("bucket", "b", "cb", "own_b")
     first = F.element_at(F.array_intersect("own_a", "own_b"), 1)  # a pair that shares several buckets is met in one
     rest = a.join(b, (a["bucket"] == b["bucket"]) & (F.col("ca") < F.col("cb")) & _may_be_alike("a", "b", least) & (first == a["bucket"]))
-    links = saved(links.union(_links(rest.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct(), runs, least)))
+    links = contracted(links.union(saved(_links(rest.select(F.col("a.id").alias("u"), F.col("b.id").alias("v")).distinct(), runs, least))))
     classes = _labelled(texts.select("h1", "h2", "id"), links).select("h1", "h2", F.col("component").alias("class_id"))
     return sketched.select("doc_id", "h1", "h2").join(classes, ["h1", "h2"]).select("doc_id", "class_id")
 
 
 def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
     """Add ``component``: the smallest id that ``id`` is linked to, or itself."""
-    labels = connected_components(links).toDF("id", "component")
-    return rows.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    return rows.join(links.toDF("id", "component"), "id", "left").withColumn("component", F.coalesce("component", "id"))
 
 
 def without_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:

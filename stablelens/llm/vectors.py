@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stablelens.llm.components import connected_components
+from stablelens.llm.components import contracted
 from stablelens.llm.storage import saved
 
 LEAF = 48
@@ -183,7 +183,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.98, block_rows: int = 2048
     found = saved(dealt.groupBy("block", "block2").applyInPandas(lambda g: _link_blocks(g, least), "id bigint, linked bigint, other bigint"))
 
     counts = found.groupBy("id").agg(F.sum("linked").alias("linked"))
-    components = connected_components(found.select(F.col("id").alias("u"), F.col("other").alias("v"))).toDF("id", "component")
+    components = contracted(found.select(F.col("id").alias("u"), F.col("other").alias("v"))).toDF("id", "component")
     known = distinct.select("label", "h1", "h2", "id", "n").join(counts, "id").join(components, "id", "left")
     component = F.coalesce("component", "id", "vec_id")
     return rows.join(known.withColumn("_sound", F.lit(True)), ["label", "h1", "h2", "_sound"], "left").select(

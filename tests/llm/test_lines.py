@@ -25,8 +25,22 @@ def test_copies_of_a_whole_page_stay_whole(make_docs):
     assert {r["text"] for r in drop_boilerplate(make_docs(rows), min_sites=10).collect()} == {"first line\nsecond line"}
 
 
+def test_short_pages_lose_lines_that_outweigh_their_own_text(make_docs):
+    footer = "all rights reserved by the owners of this site and of its pages"
+    rows = [(i, f"note {i} {i * 7}\n{footer}", f"s{i}") for i in range(30)]
+    rows += [(100 + i, f"a page that was copied\nwith all lines\n{footer}", f"s{i}") for i in range(12)]
+    out = {r["doc"]["doc_id"]: r["text"] for r in drop_boilerplate(make_docs(rows), min_sites=10).collect()}
+    assert out == {i: t.removesuffix(f"\n{footer}") for i, t, _ in rows}
+
+
+def test_near_copies_keep_their_common_lines(make_docs):
+    page = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(10)]
+    rows = [(i, "\n".join([*page[:-1], f"{page[-1]} edited{i}"]), f"s{i}") for i in range(30)]
+    assert {r["doc"]["doc_id"]: r["text"] for r in drop_boilerplate(make_docs(rows), min_sites=10).collect()} == {i: t for i, t, _ in rows}
+
+
 def test_odd_rows(make_docs, odd_rows):
-    out = drop_boilerplate(make_docs(odd_rows), min_sites=1, most_removed=1.0).collect()
+    out = drop_boilerplate(make_docs(odd_rows), min_sites=1).collect()
     texts = sorted(((r["doc"]["doc_id"], r["text"]) for r in out), key=str)
     blank = {1: None, 2: "", 3: " \n\t ", 6: ""}
     assert texts == sorted(((i, blank.get(i, "")) for i, _, _ in odd_rows), key=str)

@@ -136,7 +136,6 @@ def _counted(docs: DataFrame, known: np.ndarray, chance: np.ndarray) -> DataFram
             found.append(np.column_stack([np.bincount(own, w, len(unique)) for w in (train, *expected.T)]))
             found[-1] = pd.DataFrame(found[-1], columns=["n", *names]).assign(token=unique)
         out = pd.concat(found).groupby("token", as_index=False).sum()
-        out[names] = (out[names] * 16).round() / 16  # few distinct values, so that rows compress well
         more = pd.DataFrame({"token": pd.array([None] * model.size, "Int64"), "n": np.arange(model.size), "e0": model.ravel()})
         out = pd.concat([out.astype({"token": "Int64"}), more])
         return out.assign(block=group["block"].iloc[0])[["block", "token", "n", *names]].astype({"n": "int64"})

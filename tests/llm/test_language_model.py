@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stablelens.llm import language_model
 from stablelens.llm.language_model import Sequences, score_texts
 
 
@@ -48,6 +49,15 @@ def test_base_scores_and_held_out_gain(make_docs, odd_rows):
     assert sum(r["score"] for r in held) > 0.9 * sum(r["base_score"] for r in held)
 
 
+def test_scores_do_not_depend_on_the_blocks(make_docs, monkeypatch):
+    draw = random.Random(3)
+    docs = make_docs([(i, " ".join(f"{'abcd'[i % 4]}{draw.randrange(40)}" for _ in range(30)), "s") for i in range(200)])
+    scores = lambda: {r["doc_id"]: r["score"] for r in score_texts(docs, F.lit(True)).collect()}
+    one = scores()
+    monkeypatch.setattr(language_model, "BLOCK_CHARS", 1000)
+    assert scores() == pytest.approx(one, rel=1e-6)
+
+
 def test_without_training_texts_and_empty_table(make_docs):
     docs = make_docs([(1, "a b", "s"), (2, None, "s")])
     assert {(r["doc_id"], r["n_known"], r["train_tokens"]) for r in score_texts(docs, F.lit(False)).collect()} == {(1, 0, 0), (2, 0, 0)}

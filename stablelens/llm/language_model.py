@@ -1,9 +1,9 @@
 """A hidden Markov language model over words, trained and applied where the texts are.
 
-Latent states are started from a bounded sample of texts. One Baum-Welch step over all training texts
-then gives every word's expected count in each state and the states' transitions; partitions add up
-their own counts, Spark adds up the partitions'. The resulting table has a row for each word of the corpus
-and never leaves the cluster: texts lie in blocks of bounded size, each block asks for its own words, and a scaled forward
+A bounded sample of texts gives a first guess of the latent states. Baum-Welch rounds over all training texts
+then give every word's expected count in each state and the states' transitions, until the likelihood of these texts
+stops rising; blocks of texts add up their own counts, Spark adds up the blocks'. The table of words
+never leaves the cluster: texts lie in blocks of bounded size, each block is given its own words, and a scaled forward
 recursion over all texts of a block at once gives the exact likelihood.
 """
 
@@ -12,15 +12,17 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stablelens.llm.storage import saved
+from stablelens.llm.storage import Latest
 from stablelens.llm.text_hash import mix, text_slices, words
 
 STATES = 4
 BLOCK_CHARS = 8_000_000
-# The starting states come from at most so many texts, and from their most frequent words.
+# The likelihood has stopped rising when a round adds less than this share of its logarithm.
+LEAST_GAIN = 1e-4
+# The first guess of the states comes from at most so many texts, and from their most frequent words.
 START_DOCS, START_WORDS = 1500, 4000
 # A state's own share in a word's probability; the rest is the word's overall share, so no text is impossible.
 OWN_SHARE = 0.9
@@ -49,6 +51,7 @@ class Sequences:
         rank[self.order] = np.arange(len(size))
         self.at = np.lexsort((np.repeat(rank, size), step))
         self.edges = np.concatenate(([0], np.cumsum(np.bincount(step))))
+        self.likely = 0.0  # log10 likelihood of all texts in the last recursion
 
     def forward(self, start: np.ndarray, moves: np.ndarray, emit: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
         """Each text's log10 likelihood; with ``keep``, also all scaled forward values and their scales."""
@@ -63,6 +66,7 @@ class Sequences:
             total[: b - a] += np.log10(scale)
             if keep:
                 every[a:b], scales[a:b] = now, scale
+        self.likely = total.sum()
         out = np.empty(len(total))
         out[self.order] = total
         return out, every, scales
@@ -112,35 +116,103 @@ def starting_states(sample: list[np.ndarray], states: int = STATES, rounds: int
     return known, chance
 
 
-def _counted(docs: DataFrame, known: np.ndarray, chance: np.ndarray) -> DataFrame:
-    """Rows ``(block, token, n, e0, e1, ...)``: each block's words with their training counts and expected counts by state.
+class Model:
+    """What all blocks share: the states' starts and moves, their total counts, and the size of the training texts."""
 
-    Rows without a token hold the block's expected starts and moves: the place among them in ``n``, the value in ``e0``.
+    def __init__(self, sums: np.ndarray, n: int, n_words: int):
+        states = sums.shape[1]
+        self.names = [f"e{i}" for i in range(states)]
+        chances = sums[: states + 1] + 1e-3
+        self.start, *moves = chances / chances.sum(axis=1, keepdims=True)
+        self.moves = np.array(moves)
+        self.per_state = np.maximum(sums[states + 1], 1e-9)
+        self.n, self.unit = n, n + 0.5 * (n_words + 1)
+        self.own_share = OWN_SHARE if n else 0.0
+
+    def reader(self, asked: pd.DataFrame):
+        """A function from tokens to their training counts, their base chances and the states' own parts in their chances."""
+        asked = asked.sort_values("token")
+        known = np.append(asked["token"].to_numpy(np.int64), np.int64(2**63 - 1))
+        counts = np.append(asked["n"].to_numpy(np.int64), 0)
+        own = self.own_share * np.vstack((asked[self.names].to_numpy(np.float64), np.zeros(len(self.names)))) / self.per_state
+
+        def read(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            at = np.searchsorted(known, tokens)
+            there = known[at] == tokens
+            count = np.where(there, counts[at], 0)
+            return count, (count + 0.5) / self.unit, own[at] * there[:, None]
+
+        return read
+
+
+def _count(group: pd.DataFrame, start: np.ndarray, moves: np.ndarray, chances) -> pd.DataFrame:
+    """Rows ``(block, token, n, e0, e1, ...)``: a block's words with their training counts and expected counts by state.
+
+    ``chances`` gives tokens' chances in each state, and the share of these that counts for the state's own words. Rows without a
+    token hold the block's expected starts and moves, the states' totals and the likelihood: the place among them in ``n``, the value in ``e0``.
     """
+    states = len(start)
+    names = [f"e{i}" for i in range(states)]
+    sums, found = np.zeros((states + 3, states)), []
+    for row, tokens, bounds in token_groups(group["text"]):
+        learnt = group["train"].to_numpy()[row : row + len(bounds) - 1]
+        train = np.repeat(learnt, np.diff(bounds))
+        expected = np.zeros((len(tokens), states))
+        if train.any():
+            emit, share = chances(tokens[train])
+            texts = Sequences(np.concatenate(([0], np.cumsum(np.diff(bounds)[learnt]))))
+            inside, starts, moved = texts.expect(start, moves, emit)
+            expected[train] = inside * share
+            sums[:-1] += np.vstack((starts, moved, expected.sum(axis=0)))
+            sums[-1, 0] += texts.likely
+        unique, own = np.unique(tokens, return_inverse=True)
+        found.append(pd.DataFrame({"token": unique, "n": np.bincount(own, train, len(unique))} | {
+            name: np.bincount(own, e, len(unique)) for name, e in zip(names, expected.T, strict=True)}))
+    out = pd.concat(found).groupby("token", as_index=False).sum()
+    more = pd.DataFrame({"token": pd.array([None] * sums.size, "Int64"), "n": np.arange(sums.size), "e0": sums.ravel()})
+    out = pd.concat([out.astype({"token": "Int64"}), more])
+    return out.assign(block=group["block"].iloc[0])[["block", "token", "n", *names]].astype({"n": "int64"})
+
+
+def _first_counts(docs: DataFrame, known: np.ndarray, chance: np.ndarray, schema: str) -> DataFrame:
+    """Counts under the first guess, in which words outside the sample are as likely in every state."""
     states = chance.shape[1]
     start, moves = np.full(states, 1 / states), np.full((states, states), 0.02 / states) + np.eye(states) * 0.98
-    names = [f"e{i}" for i in range(states)]
 
-    def count(group: pd.DataFrame) -> pd.DataFrame:
-        model, found = np.zeros((states + 1, states)), []
-        for row, tokens, bounds in token_groups(group["text"]):
-            at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-            emit = np.where((known[at] == tokens)[:, None], chance[at] / chance[at].sum(axis=1, keepdims=True), 1 / states)
-            train = np.repeat(group["train"].to_numpy()[row : row + len(bounds) - 1], np.diff(bounds))
-            expected = np.zeros((len(tokens), states))
-            if train.any():
-                inner = np.concatenate(([0], np.cumsum(np.diff(bounds)[group["train"].to_numpy()[row : row + len(bounds) - 1]])))
-                expected[train], starts, moved = Sequences(inner).expect(start, moves, emit[train])
-                model += np.vstack((starts, moved))
-            unique, own = np.unique(tokens, return_inverse=True)
-            found.append(np.column_stack([np.bincount(own, w, len(unique)) for w in (train, *expected.T)]))
-            found[-1] = pd.DataFrame(found[-1], columns=["n", *names]).assign(token=unique)
-        out = pd.concat(found).groupby("token", as_index=False).sum()
-        more = pd.DataFrame({"token": pd.array([None] * model.size, "Int64"), "n": np.arange(model.size), "e0": model.ravel()})
-        out = pd.concat([out.astype({"token": "Int64"}), more])
-        return out.assign(block=group["block"].iloc[0])[["block", "token", "n", *names]].astype({"n": "int64"})
-
-    return docs.groupBy("block").applyInPandas(count, f"block int, token bigint, n bigint, {', '.join(f'{n} float' for n in names)}")
+    def chances(tokens: np.ndarray):
+        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
+        return np.where((known[at] == tokens)[:, None], chance[at] / chance[at].sum(axis=1, keepdims=True), 1 / states), 1.0
+
+    return docs.groupBy("block").applyInPandas(lambda group: _count(group, start, moves, chances), schema)
+
+
+def _next_counts(docs: DataFrame, asked: DataFrame, model: Model, schema: str) -> DataFrame:
+    """Counts under the model of the round before."""
+    def count(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+        read = model.reader(asked)
+
+        def chances(tokens: np.ndarray):
+            _, base, own = read(tokens)
+            emit = own + (1 - model.own_share) * base[:, None]
+            return emit, own / emit
+
+        return _count(group, model.start, model.moves, chances)
+
+    return docs.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(count, schema)
+
+
+def _sums(counted: DataFrame, states: int) -> np.ndarray:
+    """The blocks' rows without a token, added up."""
+    sums = np.zeros((states + 3) * states)
+    for r in counted.where("token is null").groupBy("n").agg(F.sum("e0").alias("x")).collect():
+        sums[r["n"]] = r["x"]
+    return sums.reshape(-1, states)
+
+
+def _asked(counted: DataFrame, names: list[str]) -> DataFrame:
+    """Each block's words with their counts in all blocks."""
+    word = Window.partitionBy("token")
+    return counted.where("token is not null").select("block", "token", *[F.sum(c).over(word).alias(c) for c in ("n", *names)]).where("n > 0")
 
 
 def score_texts(docs: DataFrame, train: Column, states: int = STATES) -> DataFrame:
@@ -157,39 +229,29 @@ def score_texts(docs: DataFrame, train: Column, states: int = STATES) -> DataFra
 
     picked = docs.where("train").orderBy(F.xxhash64("doc_id")).limit(START_DOCS).select("text").toPandas()["text"]
     sample = [tokens[a:b] for _, tokens, bounds in token_groups(picked) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    counted = saved(_counted(docs, *starting_states(sample, states)))
     names = [f"e{i}" for i in range(states)]
-    table = saved(counted.where("token is not null").groupBy("token").agg(F.sum("n").alias("n"), *[F.sum(e).cast("float").alias(e) for e in names]).where("n > 0"))
-    whole = table.agg(F.count("*").alias("v"), F.coalesce(F.sum("n"), F.lit(0)).alias("n"), *[F.coalesce(F.sum(e), F.lit(0.0)).alias(e) for e in names]).first()
-    sums = counted.where("token is null").groupBy("n").agg(F.sum("e0").alias("x")).collect()
-    model = np.full(states * (states + 1), 1e-3)
-    for r in sums:
-        model[r["n"]] += r["x"]
-    model = model.reshape(states + 1, states)
-    model /= model.sum(axis=1, keepdims=True)
-    n, unit = whole["n"], whole["n"] + 0.5 * (whole["v"] + 1)
-    per_state = np.maximum([whole[e] for e in names], 1e-9)
-    own_share = OWN_SHARE if n else 0.0
+    schema = f"block int, token bigint, n bigint, {', '.join(f'{n} double' for n in names)}"
+    rounds = Latest()
+    counted = rounds.save(_first_counts(docs, *starting_states(sample, states), schema))
+    size = counted.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).where("n > 0").agg(F.count("*").alias("v"), F.sum("n").alias("n")).first()
+    n = size["n"] or 0
+    model, likely, rising = Model(_sums(counted, states), n, size["v"]), -np.inf, n > 0
+    while rising:
+        counted = rounds.save(_next_counts(docs, _asked(counted, names), model, schema))
+        sums = _sums(counted, states)
+        model, before, likely = Model(sums, n, size["v"]), likely, sums[-1, 0]
+        rising = likely - before > LEAST_GAIN * abs(likely)
 
     def score(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        asked = asked.sort_values("token")
-        known = np.append(asked["token"].to_numpy(np.int64), np.int64(2**63 - 1))
-        counts = np.append(asked["n"].to_numpy(np.int64), 0)
-        own = np.vstack((asked[names].to_numpy(np.float64), np.zeros(states))) / per_state
-        out = []
+        read, out = model.reader(asked), []
         for _, tokens, bounds in token_groups(group["text"]):
-            at = np.searchsorted(known, tokens)
-            there = known[at] == tokens
-            count = np.where(there, counts[at], 0)
-            base = (count + 0.5) / unit
-            emit = own_share * own[at] * there[:, None] + (1 - own_share) * base[:, None]
-            likely, _, _ = Sequences(bounds).forward(model[0], model[1:], emit)
+            count, base, own = read(tokens)
+            likely, _, _ = Sequences(bounds).forward(model.start, model.moves, own + (1 - model.own_share) * base[:, None])
             out.append(np.column_stack((np.diff(bounds), np.add.reduceat(count > 0, bounds[:-1], dtype=np.int64),
                                         np.add.reduceat(np.log10(base), bounds[:-1]), likely)))
         found = pd.DataFrame(np.concatenate([*out, np.zeros((0, 4))]), columns=["n_tokens", "n_known", "base_score", "score"])
         found = found.astype({"n_tokens": "int64", "n_known": "int64"}).assign(doc_id=group["doc_id"].to_numpy(), train=group["train"].to_numpy(), train_tokens=n)
         return found[["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
 
-    asked = counted.where("token is not null").select("block", "token").join(table, "token")
-    return docs.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(
+    return docs.groupBy("block").cogroup(_asked(counted, names).groupBy("block")).applyInPandas(
         score, "doc_id bigint, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

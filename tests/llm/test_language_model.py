@@ -58,6 +58,15 @@ def test_scores_do_not_depend_on_the_blocks(make_docs, monkeypatch):
     assert scores() == pytest.approx(one, rel=1e-6)
 
 
+def test_states_learn_from_texts_outside_the_first_sample(make_docs, monkeypatch):
+    draw = random.Random(4)
+    docs = make_docs([(i, " ".join(f"{'abcd'[i % 4]}{draw.randrange(100)}" for _ in range(40)), "s") for i in range(400)])
+    monkeypatch.setattr(language_model, "START_DOCS", 6)
+    monkeypatch.setattr(language_model, "START_WORDS", 20)
+    out = score_texts(docs, F.col("doc_id") % 5 != 1).where("not train").agg(F.sum("score"), F.sum("base_score")).first()
+    assert out[0] > 0.9 * out[1]
+
+
 def test_without_training_texts_and_empty_table(make_docs):
     docs = make_docs([(1, "a b", "s"), (2, None, "s")])
     assert {(r["doc_id"], r["n_known"], r["train_tokens"]) for r in score_texts(docs, F.lit(False)).collect()} == {(1, 0, 0), (2, 0, 0)}

@@ -3,8 +3,9 @@
 A document is its runs of five words, each labelled with its occurrence number, so
 that repeats count. For every sketch, the few labelled runs with the smallest hashes are kept in
 their text order (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019): texts
-agree in a sketch when they share these runs in the same order. Texts that agree in a
-sketch are candidates; an alignment within a band decides.
+agree in a sketch when they share these runs in the same order. Short texts have too few runs for that; they
+meet in their rarest runs, which no two texts alike enough can miss. Texts that agree in a
+sketch or meet in a run are candidates; an alignment within a band decides.
 
 Groups of copies may be of any size. Equal texts are merged first. In each bucket of candidates,
 members are compared with a few pivots, never all with all, which joins nearly all that
@@ -27,8 +28,10 @@ from stablelens.llm.text_hash import mix, shingles, text_slices, words
 
 WORDS_PER_RUN = 5
 SIMILARITY = 0.8
-# Texts at the threshold agree in a sketch with a chance of 0.8**6, and in none of the 32 with one of 1 in 15,000.
+# Long texts at the threshold agree in a sketch with a chance of 0.8**6, and in none of the 32 with one of 1 in 15,000.
 SKETCHES, RUNS_PER_SKETCH = 32, 6
+# Texts of at most so many runs meet in single runs. A little above, 1 pair in 10,000 at the threshold agrees in no sketch.
+SHORT_RUNS = 64
 # A candidate's digest has one bit for each of so many smallest hashes. At the threshold, 102 of them differ on average, with a
 # standard deviation of 9.6; the chance that more than 144 do is about 1 in 100,000.
 DIGEST_BITS, DIGEST_DIFFERENCES = 1024, 144
@@ -104,18 +107,39 @@ def _text_key() -> list:
     return [F.xxhash64(text).alias("h1"), F.xxhash64(text, F.lit(1)).alias("h2")]
 
 
-def _sketched(docs: DataFrame) -> DataFrame:
-    """``(doc_id, h1, h2, sketches)``; a text without words has no sketches."""
+def _sketched(docs: DataFrame, least: float) -> DataFrame:
+    """``(doc_id, h1, h2, sketches, short)``: long texts have sketches, short ones their labelled runs in ``short``.
+
+    Texts that are long, but may be alike to a short one, have both; a text without words has neither.
+    """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
+            out, short = [], []
             for _, data, offsets in text_slices(batch.column(3)):
                 runs, first = shingles(*words(data, offsets), WORDS_PER_RUN)
-                out += [order_sketches(labelled_runs(runs[a:b])).view(np.int64) if b > a else [] for a, b in zip(first[:-1], first[1:], strict=True)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(out, pa.list_(pa.int64()))], ["doc_id", "h1", "h2", "sketches"])
+                for a, b in zip(first[:-1], first[1:], strict=True):
+                    own = labelled_runs(runs[a:b]) if b > a else runs[a:b]
+                    out.append(order_sketches(own).view(np.int64) if len(own) > SHORT_RUNS else [])
+                    short.append(own.view(np.int64) if len(own) * least <= SHORT_RUNS else [])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(x, pa.list_(pa.int64())) for x in (out, short))],
+                                             ["doc_id", "h1", "h2", "sketches", "short"])
 
     return docs.select(F.col("doc_id").cast("bigint"), *_text_key(), F.col("text").cast("string")).mapInArrow(
-        sketch, "doc_id bigint, h1 bigint, h2 bigint, sketches array<bigint>")
+        sketch, "doc_id bigint, h1 bigint, h2 bigint, sketches array<bigint>, short array<bigint>")
+
+
+def _rare_runs(texts: DataFrame, least: float) -> DataFrame:
+    """``(id, key)``: the rarest runs of each short text, as many as it takes to share one with every text ``least`` alike.
+
+    Of ``n`` runs, such a text has at least ``least * n`` too. So if both are put in one order, their first
+    ``n - least * n + 1`` runs have one in common. Rare runs come first, which keeps common ones from drawing unlike texts together.
+    """
+    runs = texts.select("id", F.size("short").alias("n"), F.explode("short").alias("key"))
+    shared = runs.groupBy("key").agg(F.count("*").alias("texts")).where("texts > 1")
+    ordered = runs.join(shared, "key").groupBy("id", "n").agg(F.sort_array(F.collect_list(F.struct("texts", "key"))).alias("found"))
+    # Runs that no other text has come before all others.
+    left = F.size("found") - F.ceil(F.col("n") * least - 1e-9).cast("int") + 1
+    return ordered.select("id", F.explode(F.slice("found", F.lit(1), F.greatest(left, F.lit(0)))).alias("run")).select("id", "run.key")
 
 
 def _runs_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -161,17 +185,17 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ``least`` alike; ``class_id`` is the class's smallest ``doc_id``. NULL and empty texts are equal. A text
     of fewer than five words is one run, so it is like equal words only. Repeated rows stay.
     """
-    sketched = saved(_sketched(docs))
-    texts = saved(sketched.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "sketches")).alias("first"))
-                  .select("h1", "h2", F.col("first.doc_id").alias("id"), "first.sketches"))
-    members = texts.select("id", F.posexplode("sketches").alias("band", "key"))
-    shared = members.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    members = saved(members.join(shared, ["band", "key"]))
+    sketched = saved(_sketched(docs, least))
+    texts = saved(sketched.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "sketches", "short")).alias("first"))
+                  .select("h1", "h2", F.col("first.doc_id").alias("id"), "first.sketches", "first.short"))
+    members = texts.select("id", F.explode("sketches").alias("key")).union(_rare_runs(texts, least))
+    shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    members = saved(members.join(shared, "key"))
     runs = saved(_runs_of(docs, members.select("id").distinct().join(texts.select("id", "h1"), "id")))
     # The text that agrees most with others, often the one that they were copied from, is the best pivot.
     central = members.groupBy("id").agg((-F.sum("n")).alias("rank"))
     members = saved(members.join(central.join(runs.drop("runs"), "id"), "id").select(
-        F.xxhash64("band", "key").alias("bucket"), F.struct("rank", "id", "digest", "n_runs").alias("m"), F.col("id").alias("component")))
+        F.col("key").alias("bucket"), F.struct("rank", "id", "digest", "n_runs").alias("m"), F.col("id").alias("component")))
 
     links = None
     for n in PIVOTS:
@@ -185,7 +209,7 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
         links = contracted(found if links is None else links.union(found))
         members = saved(_labelled(members.drop("component").withColumn("id", F.col("m.id")), links).drop("id"))
     apart = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("bucket")
-    own = members.groupBy("m.id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))  # at most one for each sketch
+    own = members.groupBy("m.id").agg(F.sort_array(F.collect_set("bucket")).alias("own"))  # at most one for each sketch and rare run
     apart = members.join(apart, "bucket").withColumn("id", F.col("m.id")).join(own, "id").select("bucket", "m", "component", "own")
     a, b = apart.toDF("bucket", "a", "ca", "own_a"), apart.toDF("bucket", "b", "cb", "own_b")
     first = F.element_at(F.array_intersect("own_a", "own_b"), 1)  # a pair that shares several buckets is met in one

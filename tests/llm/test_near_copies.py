@@ -55,6 +55,15 @@ def test_equal_to_all_pairs(make_docs, odd_rows):
     assert found == classes(rows)
 
 
+def test_short_texts_with_one_word_more(make_docs):
+    rows = []
+    for n in range(5, 80):
+        text = [f"t{n}w{i}" for i in range(n)]
+        rows += [(10 * n, " ".join(text), "s"), (10 * n + 1, " ".join([*text, "more"]), "s"), (10 * n + 2, " ".join([*text, "and", "more"]), "s")]
+    found = {r["doc_id"]: r["class_id"] for r in near_copy_classes(make_docs(rows)).collect()}
+    assert found == classes(rows) and found[81] == 80
+
+
 def test_a_large_group_of_near_copies_and_one_document_kept(make_docs):
     draw = random.Random(6)
     text = ["w%d" % draw.randrange(5000) for _ in range(150)]

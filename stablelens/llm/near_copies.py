@@ -183,12 +183,14 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
 
     Documents are in one class if they are linked, directly or through others, by texts that are equal or at least
     ``least`` alike; ``class_id`` is the class's smallest ``doc_id``. NULL and empty texts are equal. A text
-    of fewer than five words is one run, so it is like equal words only. Repeated rows stay.
+    of fewer than five words is one run, so it is like equal words only. Repeated rows stay. A row without a ``doc_id``
+    is in the class of its text; a text that only such rows carry is compared with no other, and its ``class_id`` is NULL.
     """
     sketched = saved(_sketched(docs, least))
-    texts = saved(sketched.groupBy("h1", "h2").agg(F.min(F.struct("doc_id", "sketches", "short")).alias("first"))
+    texts = saved(sketched.groupBy("h1", "h2").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "sketches", "short")).alias("first"))
                   .select("h1", "h2", F.col("first.doc_id").alias("id"), "first.sketches", "first.short"))
-    members = texts.select("id", F.explode("sketches").alias("key")).union(_rare_runs(texts, least))
+    named = texts.where("id is not null")
+    members = named.select("id", F.explode("sketches").alias("key")).union(_rare_runs(named, least))
     shared = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     members = saved(members.join(shared, "key"))
     runs = saved(_runs_of(docs, members.select("id").distinct().join(texts.select("id", "h1"), "id")))
@@ -225,6 +227,13 @@ def _labelled(rows: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def without_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
-    """One document of each class, that with the smallest ``doc_id``, with all its columns."""
+    """One document of each class, that with the smallest ``doc_id``, with all its columns.
+
+    Of each text that only rows without a ``doc_id`` carry, one row stays.
+    """
     kept = near_copy_classes(docs, least).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    named = docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
+    keyed = docs.select("*", *[k.alias(f"_text_{i}") for i, k in enumerate(_text_key())])
+    keys = ["_text_0", "_text_1"]
+    unnamed = keyed.where("doc_id is null").dropDuplicates(keys).join(keyed.where("doc_id is not null").select(keys), keys, "left_anti")
+    return named.union(unnamed.select(docs.columns))

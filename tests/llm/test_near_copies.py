@@ -64,6 +64,15 @@ def test_short_texts_with_one_word_more(make_docs):
     assert found == classes(rows) and found[81] == 80
 
 
+def test_rows_without_an_id(make_docs):
+    rows = [(None, "a text that two documents have", "s"), (4, "a text that two documents have", "s"), (3, "a text that two documents have", "t"),
+            (None, "a text without any id", "s"), (None, "a text without any id", "t")]
+    found = near_copy_classes(make_docs(rows)).collect()
+    assert sorted(((r["doc_id"], r["class_id"]) for r in found), key=str) == [(3, 3), (4, 3), (None, 3), (None, None), (None, None)]
+    kept = without_near_copies(make_docs(rows)).collect()
+    assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == [(3, rows[0][1]), (None, rows[3][1])]
+
+
 def test_a_large_group_of_near_copies_and_one_document_kept(make_docs):
     draw = random.Random(6)
     text = ["w%d" % draw.randrange(5000) for _ in range(150)]

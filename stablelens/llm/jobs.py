@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stablelens.llm import fingerprints, language_model, lines, mixing, near_copies, packing, passages, quality, urls, vectors
+from stablelens.llm import byte_tokens, fingerprints, importance, language_model, lines, manifest, mixing, near_copies, packing, passages, quality, urls, vectors
 from stablelens.llm.storage import saved
 
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
@@ -25,6 +26,12 @@ def tokenizer_json() -> str:
         return f.read()
 
 
+def token_ranks() -> str:
+    """The same tokenizer's tokens in order of rank, from the folder that ``TOKENIZER_DIR`` names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), encoding="ascii") as f:
+        return f.read()
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's host, path, fitting rule and verdict."""
     return urls.judge_urls(read(spark, data_dir, "pages"), URL_RULES)
@@ -89,3 +96,34 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.coalesce(_known_for("doc_id", 1), F.lit(False))
     return language_model.score_texts(read(spark, data_dir, "documents"), ~held_out).select(
         "doc_id", (~F.col("train")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def byte_token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, a digest of its token ids, and one of the bytes that these decode to."""
+    ranks = token_ranks()
+    found = byte_tokens.decode(byte_tokens.encode(read(spark, data_dir, "documents"), ranks), ranks)
+    return found.select("doc_id", F.expr("length(ids) div 4").cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def drawn_for_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's weight and score for likeness to the benchmark's texts, and its rank where it is drawn."""
+    return importance.resample(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's proof in a manifest by language; for a third of them, of a text changed to lower case.
+
+    ``folded_root`` follows from the changed document, so ``verified`` tells whether the change was noticed or changed nothing.
+    """
+    def leaf(text: Column) -> Column:
+        return manifest.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    changed = F.crc32(F.col("doc_id").cast("string")) % 3 == 0
+    docs = read(spark, data_dir, "documents").select(
+        "doc_id", "lang", leaf(F.col("text")).alias("leaf"), F.when(changed, leaf(lower)).alias("changed"))
+    proved = manifest.with_proofs(docs, F.col("leaf"), F.col("lang"), F.col("doc_id"))
+    root = manifest.folded(F.col("path"), F.coalesce("doc.changed", "digest"))
+    return proved.select("doc.doc_id", F.col("digest").alias("leaf"), "subroot", "root", manifest.siblings_digest(F.col("path")).alias("proof_sha256"),
+                         root.alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))

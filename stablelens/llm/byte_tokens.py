@@ -44,7 +44,7 @@ def cuts(text: str, chunk: int = CHUNK_CHARS, overlap: int = OVERLAP_CHARS) -> l
     """
     after, found = regex.compile(PRE_TOKEN).match, [0]
     for border in range(chunk, len(text), chunk):
-        before, here = border - overlap, border
+        before, here = max(found[-1], border - overlap), border
         if here < found[-1]:
             continue
         while before != here:

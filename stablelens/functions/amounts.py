@@ -84,3 +84,55 @@ def to_tokens(units18: Column) -> Column:
     cannot be held and give NULL.
     """
     return F.concat(units18.cast("string"), F.lit("E-18")).try_cast(AMOUNT)
+
+
+# Running totals of a busy account can pass 38 digits. They are kept in two parts, high * 10^20 + low with 0 <= low < 10^20,
+# as a struct that sorts like the number.
+_PART = "100000000000000000000"
+
+
+def _part() -> Column:
+    return F.lit(_PART).cast("decimal(21,0)")
+
+
+def negated(units: Column) -> Column:
+    """``-units``. Spark's own minus sign rounds decimals to 34 digits."""
+    return (zero_raw() - units).cast(RAW)
+
+
+def high_part(units: Column) -> Column:
+    """What is added up to give a wide total's ``high``; goes with :func:`low_part`."""
+    return ((units - units % _part()) / _part()).cast(RAW)
+
+
+def low_part(units: Column) -> Column:
+    return (units % _part()).cast(RAW)
+
+
+def wide(high: Column, low: Column) -> Column:
+    """A wide number from sums of its parts."""
+    rest = F.pmod(low, _part())
+    return F.struct((high + (low - rest) / _part()).cast(RAW).alias("high"), rest.cast(RAW).alias("low"))
+
+
+def wide_minus(a: Column, b: Column) -> Column:
+    return wide((a["high"] - b["high"]).cast(RAW), (a["low"] - b["low"]).cast(RAW))
+
+
+def wide_plus(a: Column, b: Column) -> Column:
+    return wide((a["high"] + b["high"]).cast(RAW), (a["low"] + b["low"]).cast(RAW))
+
+
+def widened(units: Column) -> Column:
+    return wide(high_part(units), low_part(units))
+
+
+def narrowed(number: Column) -> Column:
+    """A wide number as ``decimal(38,0)``, or NULL beyond 38 digits."""
+    high, low = number["high"], number["low"]
+    borrowed = (high < 0) & (low > 0)
+    size_high = F.when(borrowed, negated(high) - 1).when(high < 0, negated(high)).otherwise(high)
+    size_low = F.when(borrowed, _part() - low).otherwise(low)
+    fits = size_high < F.lit(10**18)
+    size = F.when(fits, size_high).cast("decimal(18,0)") * _part() + size_low
+    return F.when(high < 0, negated(size)).otherwise(size).cast(RAW)

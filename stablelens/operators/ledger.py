@@ -9,6 +9,7 @@ in a quarantine table rather than dropped.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,8 +38,11 @@ def with_block_times(raw_transfers: DataFrame, blocks: DataFrame) -> DataFrame:
     return raw_transfers.where(F.col("block_timestamp").isNotNull()).unionByName(filled)
 
 
-def ledger_entries(raw_transfers: DataFrame, blocks: DataFrame, assets: DataFrame) -> DataFrame:
-    """One row per event and tracked asset; ``amount`` is NULL where the quantity can't be read or held exactly."""
+def ledger_entries(raw_transfers: DataFrame, blocks: DataFrame, assets: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per event and tracked asset; ``amount`` is NULL where the quantity can't be read or held exactly.
+
+    ``keep`` names further columns of the raw transfers to carry along.
+    """
     events = with_block_times(distinct_events(raw_transfers), blocks)
     registry = broadcast_if_small(priced_registry(assets))
     joined = events.join(registry, F.lower(events["address"]) == registry["contract_address"])
@@ -46,7 +50,7 @@ def ledger_entries(raw_transfers: DataFrame, blocks: DataFrame, assets: DataFram
         *EVENT_KEY, "asset_name", "asset_symbol", "block_timestamp",
         F.lower("from_address").alias("from_address"), F.lower("to_address").alias("to_address"),
         to_tokens(raw_to_units18(whole_number(F.col("quantity")), F.col("_scale"), F.col("_limit"))).alias("amount"),
-        "quantity",
+        "quantity", *keep,
     )
 
 

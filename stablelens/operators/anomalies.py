@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stablelens.functions.amounts import RAW, to_tokens, zero_raw
+from stablelens.functions.amounts import RAW, high_part, low_part, negated, to_tokens, wide, zero_raw
 from stablelens.operators.marts import is_real_wallet
 
 METRICS = ("quantity_transferred", "net_issuance")
@@ -65,14 +65,19 @@ def flow_anomaly_drivers(flows: DataFrame, tracked_units: DataFrame, k: int = 5,
     total = lambda on_day: F.coalesce(F.try_sum(F.when(on_day, F.col("units"))), zero_raw()).cast(RAW)
     compared = volumes.join(days, ["asset_name", "block_date"]).groupBy("asset_name", "day", "up", "wallet_address").agg(
         total(F.col("block_date") == F.col("day")).alias("_now"), total(F.col("block_date") != F.col("day")).alias("_prior"))
-    change = _exact_change(F.col("_now"), F.col("_prior"), F.lit(prior_rows).cast("decimal(2,0)"))
-    moved = compared.withColumn("_change", change).where(F.when(F.col("up"), F.col("_change") > 0).otherwise(F.col("_change") < 0))
-    order = Window.partitionBy("asset_name", "day").orderBy(F.abs("_change").desc(), "wallet_address")
+    # The change against the mean, times the number of prior rows, can pass 38 digits.
+    times = F.lit(prior_rows).cast("decimal(2,0)")
+    change = lambda part: (part(F.col("_now")) * times - part(F.col("_prior"))).cast(RAW)
+    toward = lambda units: F.when(F.col("up"), units).otherwise(negated(units)).cast(RAW)
+    moved = compared.withColumn("_change", wide(toward(change(high_part)), toward(change(low_part)))).where(
+        (F.col("_change.high") > 0) | ((F.col("_change.high") == 0) & (F.col("_change.low") > 0)))
+    order = Window.partitionBy("asset_name", "day").orderBy(F.col("_change").desc(), "wallet_address")
+    size = F.col("_change.high").cast("double") * 1e20 + F.col("_change.low").cast("double")
     tokens = lambda units: to_tokens(F.col(units)).cast("double")
     return moved.withColumn("driver_rank", F.row_number().over(order)).where(F.col("driver_rank") <= k).select(
         F.col("day").alias("block_date"), "asset_name", F.col("driver_rank").cast("bigint").alias("driver_rank"), "wallet_address",
         tokens("_now").alias("wallet_volume"), (tokens("_prior") / prior_rows).alias("prior_avg"),
-        (F.col("_change").cast("double") / prior_rows / 1e18).alias("change"))
+        (F.when(F.col("up"), size).otherwise(-size) / prior_rows / 1e18).alias("change"))
 
 
 def volume_change_by_asset(flows: DataFrame, prior_days: int = PRIOR_ROWS) -> DataFrame:

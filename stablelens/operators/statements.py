@@ -61,18 +61,20 @@ def token_holding_times(ledger: DataFrame) -> DataFrame:
     received, sent = (F.when(side, amount).otherwise(zero_raw()) for side in (change > 0, change < 0))
     parts = {"_in_high": high_part(received), "_in_low": low_part(received), "_out_high": high_part(sent), "_out_low": low_part(sent)}
     totals = running(in_ranges(moves, ACCOUNT, EVENT_ORDER), ACCOUNT, EVENT_ORDER, {n: (SUM, c) for n, c in parts.items()})
-    before = lambda side, own: wide_minus(wide(F.col(f"_{side}_high"), F.col(f"_{side}_low")), widened(own))
-    totals = totals.select(*ACCOUNT, *EVENT_ORDER, "_range", "block_timestamp", "change_units",
-                           before("in", received).alias("_received"), before("out", sent).alias("_sent"))
-    # The balance before each transfer; at its lowest so far, all that was missing is known to be older than the ledger.
-    totals = totals.withColumn("_held", wide_minus(F.col("_received"), F.col("_sent"))).checkpoint()
-    lowest = running(totals, ACCOUNT, EVENT_ORDER, {"_lowest": (LEAST, F.col("_held"))})
-    queue = wide_minus(F.col("_held"), F.col("_lowest"))
-    placed = lowest.select(
-        *ACCOUNT, "transaction_hash", "log_index", "block_timestamp", (change > 0).alias("_is_in"), amount.alias("_amount"),
-        F.when(change > 0, amount).otherwise(narrowed(F.least(queue, widened(amount)))).alias("_covered"),
-        F.when(change > 0, F.col("_received")).otherwise(wide_plus(F.col("_sent"), F.col("_lowest"))).alias("_start"),
-    ).withColumn("_end", wide_plus(F.col("_start"), widened(F.col("_covered")))).checkpoint()
+    # Before each transfer: all received, all sent, and the balance.
+    before = lambda high, low, own: wide((high - high_part(own)).cast(RAW), (low - low_part(own)).cast(RAW))
+    total = {n: F.col(n) for n in parts}
+    totals = totals.select(
+        *ACCOUNT, *EVENT_ORDER, "_range", "block_timestamp", (change > 0).alias("_is_in"), amount.alias("_amount"),
+        before(total["_in_high"], total["_in_low"], received).alias("_received"), before(total["_out_high"], total["_out_low"], sent).alias("_sent"),
+        before(total["_in_high"] - total["_out_high"], total["_in_low"] - total["_out_low"], change).alias("_held")).checkpoint()
+    # At the lowest balance so far, all that was missing is known to be older than the ledger.
+    placed = running(totals, ACCOUNT, EVENT_ORDER, {"_lowest": (LEAST, F.col("_held"))}).withColumn(
+        "_queue", wide_minus(F.col("_held"), F.col("_lowest"))).withColumn("_asked", widened(F.col("_amount")))
+    enough = F.col("_is_in") | (F.col("_queue") >= F.col("_asked"))
+    placed = placed.withColumn("_covered", F.when(enough, F.col("_amount")).otherwise(narrowed(F.col("_queue"))))
+    placed = placed.withColumn("_start", F.when(F.col("_is_in"), F.col("_received")).otherwise(wide_plus(F.col("_sent"), F.col("_lowest"))))
+    placed = placed.withColumn("_end", wide_plus(F.col("_start"), F.when(enough, F.col("_asked")).otherwise(F.col("_queue")))).checkpoint()
 
     stretch = F.struct("transaction_hash", "log_index", "block_timestamp", F.col("_end").alias("end"))
     covered = placed.where("_covered > 0").select(

@@ -7,7 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stablelens.operators import circles as ci
+from stablelens.operators import influence as inf
 from stablelens.operators import ledger as lg
+from stablelens.operators import levels as lv
 from stablelens.operators import marts as m
 from stablelens.operators import staging as st
 from stablelens.operators import statements as sm
@@ -54,3 +57,19 @@ def wallet_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def transfer_size_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and large transfer sizes per day, week and month, from one stored summary per day and asset."""
     return su.transfer_size_percentiles(_stored(su.daily_transfer_sizes(_ledger(spark, data_dir)), "transfer_sizes"))
+
+
+def round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money that returned to its sender through two other wallets."""
+    return ci.round_trips(_ledger(spark, data_dir))
+
+
+def wallet_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How central each wallet is to the flow of tracked tokens."""
+    return inf.wallet_influence(_ledger(spark, data_dir))
+
+
+def flow_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting shifts in each asset's daily volume and net issuance."""
+    tracked = _all_tracked(spark, data_dir)
+    return lv.flow_level_shifts(m.daily_asset_flows(tracked.where(tracked["block_date"].isNotNull())))

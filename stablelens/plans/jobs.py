@@ -450,7 +450,7 @@ def scoped_dashboard_view(
     """Refresh and publish the marts, read them back, coerce once, scope, and report the overview KPIs."""
     store = _folder(spark, "marts", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, as_of), lookback_days)
+    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, as_of), lookback_days, keep_digests=False)
     marts = rp.coerce_marts(ms.read_marts(spark, store))
     scoped = rp.scope_report(marts, SCOPE_START, SCOPE_END, SCOPE_SYMBOLS, SCOPE_SEGMENT)
     kpis = rp.overview_kpis(scoped.network, scoped.share)
@@ -468,7 +468,7 @@ def refreshed_dashboard_figures(
     """Publish the marts of an input folder, then report from what was published."""
     store = _folder(spark, f"dashboard_marts_{lookback_days}", data_dir)
     chain, registry = read_inputs(spark, data_dir)
-    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, as_of), lookback_days)
+    rf.refresh_marts(spark, chain, registry, store, _as_of(chain, as_of), lookback_days, keep_digests=False)
     return dashboard_figures(spark, store)
 
 
@@ -564,10 +564,10 @@ def refresh_marts_after_stop(
             raise rf.RefreshStopped(f"stopped after {name}")
 
     try:
-        rf.refresh_marts(spark, chain, registry, store, day, lookback_days, on_written=stop)
+        rf.refresh_marts(spark, chain, registry, store, day, lookback_days, on_written=stop, keep_digests=False)
     except rf.RefreshStopped:
         pass
-    rf.refresh_marts(spark, chain, registry, store, day, lookback_days)
+    rf.refresh_marts(spark, chain, registry, store, day, lookback_days, keep_digests=False)
     return ms.published_row_counts(spark, store)
 
 

@@ -1,43 +1,93 @@
 """A hidden Markov language model over words, trained and applied where the texts are.
 
-A bounded sample of texts gives a first guess of the latent states. Baum-Welch rounds over all training texts
-then give every word's expected count in each state and the states' transitions, until the likelihood of these texts
-stops rising; blocks of texts add up their own counts, Spark adds up the blocks'. The table of words
-never leaves the cluster: texts lie in blocks of bounded size, each block is given its own words, and a scaled forward
-recursion over all texts of a block at once gives the exact likelihood.
+Texts are turned into numbered words once, in blocks of bounded size. A state of the model tells how likely each class of words is; a
+word's class is a part of its hash, and within a class words are as frequent as in all texts. So the states' table has a fixed size and can be
+given to every task, while the counts of words grow with the corpus and never leave the cluster. Baum-Welch rounds run over all
+training texts until their likelihood stops rising: blocks add up their own expected counts, Spark adds up the blocks'. At the end each
+block is given the counts of its own words, and a scaled forward recursion gives the exact likelihood of every text.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stablelens.llm.storage import Latest
+from stablelens.llm.storage import saved
 from stablelens.llm.text_hash import mix, text_slices, words
 
 STATES = 4
-BLOCK_CHARS = 8_000_000
+CLASSES = 1 << 14
+BLOCK_BYTES = 8 << 20
 # The likelihood has stopped rising when a round adds less than this share of its logarithm.
 LEAST_GAIN = 1e-4
-# The first guess of the states comes from at most so many texts, and from their most frequent words.
-START_DOCS, START_WORDS = 1500, 4000
-# A state's own share in a word's probability; the rest is the word's overall share, so no text is impossible.
+# About so many texts, seen through the most frequent classes, give the first guess of the states.
+START_DOCS, START_CLASSES = 1500, 4000
+# A state's own share in a class's probability; the rest is the class's overall share, so no text is impossible.
 OWN_SHARE = 0.9
 END = mix(np.array([2], dtype=np.uint64))[0]
-GROUP_BYTES = 2 << 20
+# Expected counts are added up in so many parts, by different tasks.
+PARTS = 16
+BLOCK = "doc_ids binary, train binary, sizes binary, words binary, text binary"
 
 
-def token_groups(texts: pd.Series):
-    """Tokens of the texts, some at a time: ``(first row, tokens, bounds)``. A text is its lower-cased words and an end."""
-    for row, data, offsets in text_slices(pa.array(texts, pa.string()), GROUP_BYTES):
+def _block(doc_ids: list[int | None], train: list[bool], texts: list[str | None]) -> tuple[bytes, ...]:
+    """A block's columns: ids with a flag for NULL, training flags, tokens of each text, distinct words in order, and each token's place among them."""
+    tokens, sizes = [], []
+    for _, data, offsets in text_slices(pa.array(texts, pa.string())):
         hashes, first = words(data, offsets, lower=True)
-        bounds = first + np.arange(len(first))
-        tokens = np.full(bounds[-1], END, dtype=np.uint64)
-        tokens[np.arange(len(hashes)) + np.repeat(np.arange(len(first) - 1), np.diff(first))] = hashes
-        yield row, tokens.view(np.int64), bounds
+        n = np.diff(first)
+        out = np.full(len(hashes) + len(n), END, dtype=np.uint64)
+        out[np.arange(len(hashes)) + np.repeat(np.arange(len(n)), n)] = hashes
+        tokens.append(out.view(np.int64))
+        sizes.append(n + 1)
+    known, places = np.unique(np.concatenate(tokens), return_inverse=True)
+    ids = np.array([(i is None, i or 0) for i in doc_ids], dtype=np.int64)
+    return tuple(x.tobytes() for x in (ids, np.array(train, dtype=bool), np.concatenate(sizes), known, places.astype(np.int32)))
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Texts of a partition, gathered into blocks; a longer text is a block of its own."""
+    held, size = [], 0
+    names = [c.split()[0] for c in BLOCK.split(", ")]
+    made = lambda: pa.RecordBatch.from_arrays([pa.array([x], pa.binary()) for x in _block(*map(list, zip(*held, strict=True)))], names)
+    for batch in batches:
+        for doc_id, train, text in zip(*[batch.column(i) for i in range(3)], strict=True):
+            row = (doc_id.as_py(), train.as_py(), text.as_py())
+            length = len(row[2])
+            if held and size + length > block_bytes:
+                yield made()
+                held, size = [], 0
+            held.append(row)
+            size += length
+    if held:
+        yield made()
+
+
+class Block:
+    """A stored block: ``ids``, ``train``, ``sizes``, ``words`` and ``text``, which numbers the words."""
+
+    def __init__(self, row: dict):
+        self.ids = np.frombuffer(row["doc_ids"], dtype=np.int64).reshape(-1, 2)
+        self.train = np.frombuffer(row["train"], dtype=bool)
+        self.sizes = np.frombuffer(row["sizes"], dtype=np.int64)
+        self.words = np.frombuffer(row["words"], dtype=np.int64)
+        self.text = np.frombuffer(row["text"], dtype=np.int32)
+        self.classes = self.words & (CLASSES - 1)
+
+    def learnt(self) -> tuple[np.ndarray, np.ndarray]:
+        """The training texts' tokens, as places among the words, and where each text begins."""
+        return self.text[np.repeat(self.train, self.sizes)], np.concatenate(([0], np.cumsum(self.sizes[self.train])))
+
+
+def _each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Block]]:
+    for batch in batches:
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            yield row, Block(row)
 
 
 class Sequences:
@@ -91,16 +141,8 @@ class Sequences:
         return out, chances[: edges[1]].sum(axis=0), moved
 
 
-def starting_states(sample: list[np.ndarray], states: int = STATES, rounds: int = 40) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted words and their relative chances in each state, from a mixture fitted to sampled texts."""
-    known, counts = np.unique(np.concatenate([*sample, np.zeros(0, dtype=np.int64)]), return_counts=True)
-    known = np.sort(known[np.argsort(-counts, kind="stable")[:START_WORDS]])
-    if not len(known):
-        return np.zeros(1, dtype=np.int64), np.ones((1, states))
-    table = np.zeros((len(sample), len(known)), dtype=np.float32)
-    for row, tokens in zip(table, sample, strict=True):
-        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        np.add.at(row, at[known[at] == tokens], 1)
+def starting_states(table: np.ndarray, states: int = STATES, rounds: int = 40) -> np.ndarray:
+    """Each column's relative chances in each state, from a mixture fitted to the rows, which hold a text's counts."""
     unit = table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)
     # Start from texts that are unlike each other, beginning with the one most like all.
     seeds = [int((unit @ unit.sum(axis=0)).argmax())]
@@ -113,145 +155,151 @@ def starting_states(sample: list[np.ndarray], states: int = STATES, rounds: int
         chance /= chance.sum(axis=0)
         likely = table @ np.log(chance) + np.log(share.mean(axis=0) + 1e-9)
         share = np.exp(likely - likely.max(axis=1, keepdims=True))
-    return known, chance
+    return chance
 
 
 class Model:
-    """What all blocks share: the states' starts and moves, their total counts, and the size of the training texts."""
+    """The states' starts, moves and chances of each class, which is a row of ``emit``."""
+
+    def __init__(self, start: np.ndarray, moves: np.ndarray, own: np.ndarray, overall: np.ndarray):
+        self.start, self.moves = start, moves
+        self.emit = OWN_SHARE * own + (1 - OWN_SHARE) * overall[:, None]
 
-    def __init__(self, sums: np.ndarray, n: int, n_words: int):
+    @classmethod
+    def from_counts(cls, sums: np.ndarray, overall: np.ndarray) -> Model:
+        """``sums``: expected starts, expected moves from each state, then each class's expected count in each state."""
         states = sums.shape[1]
-        self.names = [f"e{i}" for i in range(states)]
         chances = sums[: states + 1] + 1e-3
-        self.start, *moves = chances / chances.sum(axis=1, keepdims=True)
-        self.moves = np.array(moves)
-        self.per_state = np.maximum(sums[states + 1], 1e-9)
-        self.n, self.unit = n, n + 0.5 * (n_words + 1)
-        self.own_share = OWN_SHARE if n else 0.0
-
-    def reader(self, asked: pd.DataFrame):
-        """A function from tokens to their training counts, their base chances and the states' own parts in their chances."""
-        asked = asked.sort_values("token")
-        known = np.append(asked["token"].to_numpy(np.int64), np.int64(2**63 - 1))
-        counts = np.append(asked["n"].to_numpy(np.int64), 0)
-        own = self.own_share * np.vstack((asked[self.names].to_numpy(np.float64), np.zeros(len(self.names)))) / self.per_state
-
-        def read(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-            at = np.searchsorted(known, tokens)
-            there = known[at] == tokens
-            count = np.where(there, counts[at], 0)
-            return count, (count + 0.5) / self.unit, own[at] * there[:, None]
-
-        return read
-
+        start, *moves = chances / chances.sum(axis=1, keepdims=True)
+        own = sums[states + 1 :]
+        return cls(start, np.array(moves), own / np.maximum(own.sum(axis=0), 1e-9), overall)
+
+
+def _added_up(blocks: DataFrame, count, size: int) -> np.ndarray:
+    """The sum of ``count(block)``, an array of ``size`` numbers, over all blocks."""
+    edges = np.linspace(0, size, PARTS + 1).astype(int)
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for _, block in _each_block(batches):
+            total += count(block)
+        yield pa.RecordBatch.from_arrays([pa.array(range(PARTS), pa.int32()), pa.array([total[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())], ["part", "sums"])
+
+    def added(rows: pa.Table) -> pa.Table:
+        return pa.table({"part": rows["part"][:1], "sums": pa.array([np.sum([np.frombuffer(x.as_py()) for x in rows["sums"]], axis=0).tobytes()], pa.binary())})
+
+    schema = "part int, sums binary"
+    found = blocks.mapInArrow(counted, schema).groupBy("part").applyInArrow(added, schema).collect()
+    return np.concatenate([np.frombuffer(r["sums"]) for r in sorted(found, key=lambda r: r["part"])]) if found else np.zeros(size)
+
+
+def _first_model(blocks: DataFrame, overall: np.ndarray, n_docs: int, states: int, start_docs: int, start_classes: int) -> Model:
+    """A guess from about ``start_docs`` training texts, picked by a hash of their ids, and the ``start_classes`` most frequent classes."""
+    seen = np.sort(np.argsort(-overall, kind="stable")[:start_classes])
+    column = np.full(CLASSES, -1)
+    column[seen] = np.arange(len(seen))
+    limit = min(start_docs / max(n_docs, 1), 1.0) * 2.0**64
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, block in _each_block(batches):
+            begins = np.cumsum(block.sizes) - block.sizes
+            for i in np.flatnonzero(block.train & (mix(block.ids[:, 1].astype(np.uint64)) <= limit)):
+                found = column[block.classes[block.text[begins[i] : begins[i] + block.sizes[i]]]]
+                places, counts = np.unique(found[found >= 0], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([int(block.ids[i, 1])]), *[pa.array([x.astype(np.int32).tobytes()], pa.binary()) for x in (places, counts)]],
+                                                 ["id", "places", "counts"])
+
+    picked = sorted(blocks.mapInArrow(pick, "id bigint, places binary, counts binary").collect())
+    table = np.zeros((max(len(picked), 1), len(seen)), dtype=np.float32)
+    for row, (_, places, counts) in zip(table, picked, strict=False):
+        row[np.frombuffer(places, np.int32)] = np.frombuffer(counts, np.int32)
+    own = np.repeat(overall[:, None], states, axis=1)
+    own[seen] = starting_states(table, states) * overall[seen].sum()
+    return Model(np.full(states, 1 / states), np.full((states, states), 0.02 / states) + np.eye(states) * 0.98, own, overall)
+
+
+def train(blocks: DataFrame, states: int, start_docs: int, start_classes: int) -> tuple[Model, np.ndarray]:
+    """The model after the last Baum-Welch round, and the number of training tokens in each class."""
+    def in_classes(block: Block) -> np.ndarray:
+        return np.append(np.bincount(block.classes[block.learnt()[0]], minlength=CLASSES), block.train.sum())
+
+    *n, n_docs = _added_up(blocks, in_classes, CLASSES + 1)
+    n = np.array(n)
+    overall = n / max(n.sum(), 1)
+    model, before, rising = _first_model(blocks, overall, int(n_docs), states, start_docs, start_classes), -np.inf, n_docs > 0
+    while rising:
+        def expected(block: Block, model: Model = model) -> np.ndarray:
+            tokens, bounds = block.learnt()
+            if len(bounds) == 1:
+                return np.zeros((1 + states + CLASSES) * states + 1)
+            classes, texts = block.classes[tokens], Sequences(bounds)
+            inside, starts, moved = texts.expect(model.start, model.moves, model.emit[classes])
+            # The part of a class's chance that all states share says nothing about this one.
+            inside *= 1 - (1 - OWN_SHARE) * overall[classes][:, None] / model.emit[classes]
+            own = np.column_stack([np.bincount(classes, x, CLASSES) for x in inside.T])
+            return np.append(np.vstack((starts, moved, own)).ravel(), texts.likely)
+
+        *sums, likely = _added_up(blocks, expected, (1 + states + CLASSES) * states + 1)
+        model = Model.from_counts(np.array(sums).reshape(-1, states), overall)
+        rising, before = likely - before > LEAST_GAIN * abs(likely), likely
+    return model, n
+
+
+def _word_counts(blocks: DataFrame) -> DataFrame:
+    """``(block, place, class, n, first)``: each block's words with their count in all training texts; one row of each word is its first."""
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, block in _each_block(batches):
+            n = np.bincount(block.learnt()[0], minlength=len(block.words))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), row["block"])), pa.array(np.arange(len(n), dtype=np.int32)), pa.array(block.words), pa.array(n)],
+                                             ["block", "place", "word", "n"])
+
+    word = Window.partitionBy("word")
+    return blocks.mapInArrow(listed, "block bigint, place int, word bigint, n bigint").select(
+        "block", "place", F.col("word").bitwiseAND(F.lit(CLASSES - 1)).cast("int").alias("class"), F.sum("n").over(word).alias("n"),
+        (F.min("block").over(word) == F.col("block")).alias("first")).where("n > 0")
+
+
+def word_factors(emit: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """How much likelier each state makes the known words of a class than they are overall; ``known`` is the classes' overall chance.
+
+    All known words together stay as likely as they are overall, so the one that stands for unknown words does too.
+    """
+    return emit * known.sum() / np.maximum(known, 1e-300)[:, None]
 
-def _count(group: pd.DataFrame, start: np.ndarray, moves: np.ndarray, chances) -> pd.DataFrame:
-    """Rows ``(block, token, n, e0, e1, ...)``: a block's words with their training counts and expected counts by state.
 
-    ``chances`` gives tokens' chances in each state, and the share of these that counts for the state's own words. Rows without a
-    token hold the block's expected starts and moves, the states' totals and the likelihood: the place among them in ``n``, the value in ``e0``.
-    """
-    states = len(start)
-    names = [f"e{i}" for i in range(states)]
-    sums, found = np.zeros((states + 3, states)), []
-    for row, tokens, bounds in token_groups(group["text"]):
-        learnt = group["train"].to_numpy()[row : row + len(bounds) - 1]
-        train = np.repeat(learnt, np.diff(bounds))
-        expected = np.zeros((len(tokens), states))
-        if train.any():
-            emit, share = chances(tokens[train])
-            texts = Sequences(np.concatenate(([0], np.cumsum(np.diff(bounds)[learnt]))))
-            inside, starts, moved = texts.expect(start, moves, emit)
-            expected[train] = inside * share
-            sums[:-1] += np.vstack((starts, moved, expected.sum(axis=0)))
-            sums[-1, 0] += texts.likely
-        unique, own = np.unique(tokens, return_inverse=True)
-        found.append(pd.DataFrame({"token": unique, "n": np.bincount(own, train, len(unique))} | {
-            name: np.bincount(own, e, len(unique)) for name, e in zip(names, expected.T, strict=True)}))
-    out = pd.concat(found).groupby("token", as_index=False).sum()
-    more = pd.DataFrame({"token": pd.array([None] * sums.size, "Int64"), "n": np.arange(sums.size), "e0": sums.ravel()})
-    out = pd.concat([out.astype({"token": "Int64"}), more])
-    return out.assign(block=group["block"].iloc[0])[["block", "token", "n", *names]].astype({"n": "int64"})
-
-
-def _first_counts(docs: DataFrame, known: np.ndarray, chance: np.ndarray, schema: str) -> DataFrame:
-    """Counts under the first guess, in which words outside the sample are as likely in every state."""
-    states = chance.shape[1]
-    start, moves = np.full(states, 1 / states), np.full((states, states), 0.02 / states) + np.eye(states) * 0.98
-
-    def chances(tokens: np.ndarray):
-        at = np.minimum(np.searchsorted(known, tokens), len(known) - 1)
-        return np.where((known[at] == tokens)[:, None], chance[at] / chance[at].sum(axis=1, keepdims=True), 1 / states), 1.0
-
-    return docs.groupBy("block").applyInPandas(lambda group: _count(group, start, moves, chances), schema)
-
-
-def _next_counts(docs: DataFrame, asked: DataFrame, model: Model, schema: str) -> DataFrame:
-    """Counts under the model of the round before."""
-    def count(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        read = model.reader(asked)
-
-        def chances(tokens: np.ndarray):
-            _, base, own = read(tokens)
-            emit = own + (1 - model.own_share) * base[:, None]
-            return emit, own / emit
-
-        return _count(group, model.start, model.moves, chances)
-
-    return docs.groupBy("block").cogroup(asked.groupBy("block")).applyInPandas(count, schema)
-
-
-def _sums(counted: DataFrame, states: int) -> np.ndarray:
-    """The blocks' rows without a token, added up."""
-    sums = np.zeros((states + 3) * states)
-    for r in counted.where("token is null").groupBy("n").agg(F.sum("e0").alias("x")).collect():
-        sums[r["n"]] = r["x"]
-    return sums.reshape(-1, states)
-
-
-def _asked(counted: DataFrame, names: list[str]) -> DataFrame:
-    """Each block's words with their counts in all blocks."""
-    word = Window.partitionBy("token")
-    return counted.where("token is not null").select("block", "token", *[F.sum(c).over(word).alias(c) for c in ("n", *names)]).where("n > 0")
-
-
-def score_texts(docs: DataFrame, train: Column, states: int = STATES) -> DataFrame:
+def score_texts(docs: DataFrame, train_on: Column, states: int = STATES, start_docs: int = START_DOCS, start_classes: int = START_CLASSES,
+                block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``(doc_id, train, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``, which needs ``doc_id`` and ``text``.
 
-    The model learns from the rows for which ``train`` holds. ``score`` is its log10 probability of the text, ``base_score`` that of
+    The model learns from the rows for which ``train_on`` holds. ``score`` is its log10 probability of the text, ``base_score`` that of
     independent words, each with half a count more; both treat all unknown words as one. NULL counts as an empty text, which is an end alone.
-    Without any training text, all words are unknown.
+    Without any training text, all words are unknown. ``start_docs`` and ``start_classes`` bound what the first guess of the states is made from;
+    everything after that counts all training texts.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    docs = docs.select(F.col("doc_id").cast("bigint"), text.alias("text"), F.coalesce(train, F.lit(False)).alias("train"))
-    blocks = docs.agg(F.sum(F.length("text")).alias("n")).first()["n"] or 0
-    docs = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 + blocks // BLOCK_CHARS)).cast("int"))
-
-    picked = docs.where("train").orderBy(F.xxhash64("doc_id")).limit(START_DOCS).select("text").toPandas()["text"]
-    sample = [tokens[a:b] for _, tokens, bounds in token_groups(picked) for a, b in zip(bounds[:-1], bounds[1:], strict=True)]
-    names = [f"e{i}" for i in range(states)]
-    schema = f"block int, token bigint, n bigint, {', '.join(f'{n} double' for n in names)}"
-    rounds = Latest()
-    counted = rounds.save(_first_counts(docs, *starting_states(sample, states), schema))
-    size = counted.where("token is not null").groupBy("token").agg(F.sum("n").alias("n")).where("n > 0").agg(F.count("*").alias("v"), F.sum("n").alias("n")).first()
-    n = size["n"] or 0
-    model, likely, rising = Model(_sums(counted, states), n, size["v"]), -np.inf, n > 0
-    while rising:
-        counted = rounds.save(_next_counts(docs, _asked(counted, names), model, schema))
-        sums = _sums(counted, states)
-        model, before, likely = Model(sums, n, size["v"]), likely, sums[-1, 0]
-        rising = likely - before > LEAST_GAIN * abs(likely)
-
-    def score(group: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
-        read, out = model.reader(asked), []
-        for _, tokens, bounds in token_groups(group["text"]):
-            count, base, own = read(tokens)
-            likely, _, _ = Sequences(bounds).forward(model.start, model.moves, own + (1 - model.own_share) * base[:, None])
-            out.append(np.column_stack((np.diff(bounds), np.add.reduceat(count > 0, bounds[:-1], dtype=np.int64),
-                                        np.add.reduceat(np.log10(base), bounds[:-1]), likely)))
-        found = pd.DataFrame(np.concatenate([*out, np.zeros((0, 4))]), columns=["n_tokens", "n_known", "base_score", "score"])
-        found = found.astype({"n_tokens": "int64", "n_known": "int64"}).assign(doc_id=group["doc_id"].to_numpy(), train=group["train"].to_numpy(), train_tokens=n)
-        return found[["doc_id", "train", "n_tokens", "n_known", "train_tokens", "base_score", "score"]]
-
-    return docs.groupBy("block").cogroup(_asked(counted, names).groupBy("block")).applyInPandas(
+    rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(train_on, F.lit(False)).alias("train"), text.alias("text"))
+    blocks = saved(rows.mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCK).select(F.monotonically_increasing_id().alias("block"), "*"))
+    model, n = train(blocks, states, start_docs, start_classes)
+    counts = saved(_word_counts(blocks))
+    distinct = np.zeros(CLASSES)
+    for r in counts.where("first").groupBy("class").agg(F.count("*").alias("n")).collect():
+        distinct[r["class"]] = r["n"]
+    total, unit = int(n.sum()), n.sum() + 0.5 * (distinct.sum() + 1)
+    factors = word_factors(model.emit, (n + 0.5 * distinct) / unit)
+
+    def score(block_row: pa.Table, counted: pa.Table) -> pa.Table:
+        block = Block(block_row.to_pylist()[0])
+        count = np.zeros(len(block.words))
+        count[counted["place"].to_numpy()] = counted["n"].to_numpy()
+        known, base = count > 0, np.log10((count + 0.5) / unit)
+        each = np.where(known[:, None], factors[block.classes], 1.0)
+        bounds = np.concatenate(([0], np.cumsum(block.sizes)))
+        gain, _, _ = Sequences(bounds).forward(model.start, model.moves, each[block.text])
+        base_score = np.add.reduceat(base[block.text], bounds[:-1])
+        return pa.table({
+            "doc_id": pa.array(block.ids[:, 1], mask=block.ids[:, 0] == 1), "train": block.train, "n_tokens": block.sizes,
+            "n_known": np.add.reduceat(known[block.text], bounds[:-1], dtype=np.int64), "train_tokens": np.full(len(block.sizes), total),
+            "base_score": base_score, "score": base_score + gain})
+
+    return blocks.groupBy("block").cogroup(counts.select("block", "place", "n").groupBy("block")).applyInArrow(
         score, "doc_id bigint, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -18,21 +18,3 @@ def saved(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(df.sparkSession)}/stablelens-llm/{uuid.uuid4().hex}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
-class Latest:
-    """Successive versions of a table, each made from the one before, of which only the newest is kept."""
-
-    def __init__(self) -> None:
-        self._path: str | None = None
-
-    def save(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and read it back, then remove the version that the last call wrote."""
-        spark, last = df.sparkSession, self._path
-        path = f"{checkpoint_dir(spark)}/stablelens-llm/{uuid.uuid4().hex}"
-        df.write.parquet(path)
-        if last:
-            old = spark._jvm.org.apache.hadoop.fs.Path(last)
-            old.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).delete(old, True)
-        self._path = path
-        return spark.read.schema(df.schema).parquet(path)

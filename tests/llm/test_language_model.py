@@ -11,8 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from stablelens.llm import language_model
-from stablelens.llm.language_model import Sequences, score_texts
+from stablelens.llm.language_model import Sequences, score_texts, word_factors
 
 
 def test_forward_and_expected_counts_equal_sums_over_paths():
@@ -49,24 +48,26 @@ def test_base_scores_and_held_out_gain(make_docs, odd_rows):
     assert sum(r["score"] for r in held) > 0.9 * sum(r["base_score"] for r in held)
 
 
-def test_scores_do_not_depend_on_the_blocks(make_docs, monkeypatch):
+def test_scores_do_not_depend_on_the_blocks(make_docs):
     draw = random.Random(3)
     docs = make_docs([(i, " ".join(f"{'abcd'[i % 4]}{draw.randrange(40)}" for _ in range(30)), "s") for i in range(200)])
-    scores = lambda: {r["doc_id"]: r["score"] for r in score_texts(docs, F.lit(True)).collect()}
-    one = scores()
-    monkeypatch.setattr(language_model, "BLOCK_CHARS", 1000)
-    assert scores() == pytest.approx(one, rel=1e-6)
+    scores = lambda size: {r["doc_id"]: r["score"] for r in score_texts(docs.coalesce(1), F.lit(True), block_bytes=size).collect()}
+    assert scores(1000) == pytest.approx(scores(10**6), rel=1e-6)
 
 
-def test_states_learn_from_texts_outside_the_first_sample(make_docs, monkeypatch):
+def test_states_learn_from_texts_outside_the_first_sample(make_docs):
     draw = random.Random(4)
     docs = make_docs([(i, " ".join(f"{'abcd'[i % 4]}{draw.randrange(100)}" for _ in range(40)), "s") for i in range(400)])
-    monkeypatch.setattr(language_model, "START_DOCS", 6)
-    monkeypatch.setattr(language_model, "START_WORDS", 20)
-    out = score_texts(docs, F.col("doc_id") % 5 != 1).where("not train").agg(F.sum("score"), F.sum("base_score")).first()
+    out = score_texts(docs, F.col("doc_id") % 5 != 1, start_docs=12, start_classes=40).where("not train").agg(F.sum("score"), F.sum("base_score")).first()
     assert out[0] > 0.9 * out[1]
 
 
+def test_chances_of_all_words_add_up_to_one_in_every_state():
+    draw = np.random.default_rng(6)
+    emit, known, unknown = draw.dirichlet(np.ones(50), 3).T, draw.dirichlet(np.ones(50)) * 0.97, 0.03
+    assert (known[:, None] * word_factors(emit, known)).sum(axis=0) + unknown == pytest.approx(1)
+
+
 def test_without_training_texts_and_empty_table(make_docs):
     docs = make_docs([(1, "a b", "s"), (2, None, "s")])
     assert {(r["doc_id"], r["n_known"], r["train_tokens"]) for r in score_texts(docs, F.lit(False)).collect()} == {(1, 0, 0), (2, 0, 0)}

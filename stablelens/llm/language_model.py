@@ -21,7 +21,7 @@ from stablelens.llm.text_hash import mix, text_slices, words
 
 STATES = 4
 CLASSES = 1 << 14
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 # The likelihood has stopped rising when a round adds less than this share of its logarithm.
 LEAST_GAIN = 1e-4
 # About so many texts, seen through the most frequent classes, give the first guess of the states.
@@ -103,42 +103,46 @@ class Sequences:
         self.edges = np.concatenate(([0], np.cumsum(np.bincount(step))))
         self.likely = 0.0  # log10 likelihood of all texts in the last recursion
 
-    def forward(self, start: np.ndarray, moves: np.ndarray, emit: np.ndarray, keep: bool = False) -> tuple[np.ndarray, np.ndarray | None, np.ndarray | None]:
-        """Each text's log10 likelihood; with ``keep``, also all scaled forward values and their scales."""
-        emit, edges = emit[self.at], self.edges
+    def forward(self, start: np.ndarray, moves: np.ndarray, emit: np.ndarray) -> np.ndarray:
+        """Each text's log10 likelihood."""
+        return self._forward(start, moves, emit[self.at])
+
+    def _forward(self, start: np.ndarray, moves: np.ndarray, emit: np.ndarray, every: np.ndarray | None = None, scales: np.ndarray | None = None) -> np.ndarray:
+        """As :meth:`forward`, for tokens sorted by step; puts all scaled forward values and their scales into the arrays given for them."""
+        edges = self.edges
         total = np.zeros(edges[1])
-        every, scales = (np.empty_like(emit), np.empty(len(emit))) if keep else (None, None)
         now = None
         for a, b in zip(edges[:-1], edges[1:], strict=True):
             now = (start if now is None else now[: b - a] @ moves) * emit[a:b]
             scale = now.sum(axis=1)
             now = now / scale[:, None]
             total[: b - a] += np.log10(scale)
-            if keep:
+            if every is not None:
                 every[a:b], scales[a:b] = now, scale
         self.likely = total.sum()
         out = np.empty(len(total))
         out[self.order] = total
-        return out, every, scales
+        return out
 
     def expect(self, start: np.ndarray, moves: np.ndarray, emit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Baum-Welch: each token's chances of the states, and the expected starts and moves."""
-        _, ahead, scales = self.forward(start, moves, emit, keep=True)
         emit, edges = emit[self.at], self.edges
-        chances, moved = np.empty_like(ahead), np.zeros_like(moves)
+        chances, scales, moved = np.empty_like(emit), np.empty(len(emit)), np.zeros_like(moves)
+        self._forward(start, moves, emit, chances, scales)
         back = np.ones((edges[-1] - edges[-2], len(start)))
         for i in range(len(edges) - 2, -1, -1):
             a, b = edges[i], edges[i + 1]
-            chances[a:b] = ahead[a:b] * back
+            # From here on, these forward values are needed no more.
+            chances[a:b] *= back
             if i:
                 pulled = emit[a:b] * back / scales[a:b, None]
                 before = edges[i - 1]
-                moved += moves * (ahead[before : before + b - a].T @ pulled)
+                moved += moves * (chances[before : before + b - a].T @ pulled)
                 back = np.ones((a - before, len(start)))
                 back[: b - a] = pulled @ moves.T
-        out = np.empty_like(chances)
-        out[self.at] = chances
-        return out, chances[: edges[1]].sum(axis=0), moved
+        starts = chances[: edges[1]].sum(axis=0)
+        emit[self.at] = chances
+        return emit, starts, moved
 
 
 def starting_states(table: np.ndarray, states: int = STATES, rounds: int = 40) -> np.ndarray:
@@ -234,9 +238,9 @@ def train(blocks: DataFrame, states: int, start_docs: int, start_classes: int) -
                 return np.zeros((1 + states + CLASSES) * states + 1)
             classes, texts = block.classes[tokens], Sequences(bounds)
             inside, starts, moved = texts.expect(model.start, model.moves, model.emit[classes])
-            # The part of a class's chance that all states share says nothing about this one.
-            inside *= 1 - (1 - OWN_SHARE) * overall[classes][:, None] / model.emit[classes]
             own = np.column_stack([np.bincount(classes, x, CLASSES) for x in inside.T])
+            # The part of a class's chance that all states share says nothing about this one.
+            own *= 1 - (1 - OWN_SHARE) * overall[:, None] / np.maximum(model.emit, 1e-300)
             return np.append(np.vstack((starts, moved, own)).ravel(), texts.likely)
 
         *sums, likely = _added_up(blocks, expected, (1 + states + CLASSES) * states + 1)
@@ -294,7 +298,7 @@ def score_texts(docs: DataFrame, train_on: Column, states: int = STATES, start_d
         known, base = count > 0, np.log10((count + 0.5) / unit)
         each = np.where(known[:, None], factors[block.classes], 1.0)
         bounds = np.concatenate(([0], np.cumsum(block.sizes)))
-        gain, _, _ = Sequences(bounds).forward(model.start, model.moves, each[block.text])
+        gain = Sequences(bounds).forward(model.start, model.moves, each[block.text])
         base_score = np.add.reduceat(base[block.text], bounds[:-1])
         return pa.table({
             "doc_id": pa.array(block.ids[:, 1], mask=block.ids[:, 0] == 1), "train": block.train, "n_tokens": block.sizes,

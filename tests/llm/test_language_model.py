@@ -20,7 +20,7 @@ def test_forward_and_expected_counts_equal_sums_over_paths():
     bounds = np.array([0, 3, 4, 8])
     emit = draw.random((8, 2))
     chances = np.zeros((8, 2))
-    found, _, _ = Sequences(bounds).forward(start, moves, emit)
+    found = Sequences(bounds).forward(start, moves, emit)
     for i, (a, b) in enumerate(itertools.pairwise(bounds)):
         total, own = 0.0, np.zeros((b - a, 2))
         for path in itertools.product(range(2), repeat=int(b - a)):

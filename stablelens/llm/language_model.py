@@ -31,11 +31,11 @@ OWN_SHARE = 0.9
 END = mix(np.array([2], dtype=np.uint64))[0]
 # Expected counts are added up in so many parts, by different tasks.
 PARTS = 16
-BLOCK = "doc_ids binary, train binary, sizes binary, words binary, text binary"
+BLOCK = "doc_ids binary, train binary, sizes binary, words binary, classes binary, text binary"
 
 
 def _block(doc_ids: list[int | None], train: list[bool], texts: list[str | None]) -> tuple[bytes, ...]:
-    """A block's columns: ids with a flag for NULL, training flags, tokens of each text, distinct words in order, and each token's place among them."""
+    """A block's columns: ids with a flag for NULL, training flags, tokens of each text, distinct words with their classes, and each token's place among them."""
     tokens, sizes = [], []
     for _, data, offsets in text_slices(pa.array(texts, pa.string())):
         hashes, first = words(data, offsets, lower=True)
@@ -44,9 +44,15 @@ def _block(doc_ids: list[int | None], train: list[bool], texts: list[str | None]
         out[np.arange(len(hashes)) + np.repeat(np.arange(len(n)), n)] = hashes
         tokens.append(out.view(np.int64))
         sizes.append(n + 1)
-    known, places = np.unique(np.concatenate(tokens), return_inverse=True)
+    known, places, counts = np.unique(np.concatenate(tokens), return_inverse=True, return_counts=True)
+    # Frequent words get small numbers, whose equal upper bytes take little space side by side.
+    order = np.argsort(-counts, kind="stable")
+    number = np.empty(len(order), dtype=np.int32)
+    number[order] = np.arange(len(order))
+    text = pa.compress(number[places].view(np.uint8).reshape(-1, 4).T.tobytes(), codec="zstd", asbytes=True)
     ids = np.array([(i is None, i or 0) for i in doc_ids], dtype=np.int64)
-    return tuple(x.tobytes() for x in (ids, np.array(train, dtype=bool), np.concatenate(sizes), known, places.astype(np.int32)))
+    known = known[order]
+    return *(x.tobytes() for x in (ids, np.array(train, dtype=bool), np.concatenate(sizes), known, (known & (CLASSES - 1)).astype(np.uint16))), text
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -68,15 +74,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 class Block:
-    """A stored block: ``ids``, ``train``, ``sizes``, ``words`` and ``text``, which numbers the words."""
+    """A stored block: ``ids``, ``train``, ``sizes``, ``classes`` of its words, and ``text``, which numbers the words."""
 
     def __init__(self, row: dict):
         self.ids = np.frombuffer(row["doc_ids"], dtype=np.int64).reshape(-1, 2)
         self.train = np.frombuffer(row["train"], dtype=bool)
         self.sizes = np.frombuffer(row["sizes"], dtype=np.int64)
-        self.words = np.frombuffer(row["words"], dtype=np.int64)
-        self.text = np.frombuffer(row["text"], dtype=np.int32)
-        self.classes = self.words & (CLASSES - 1)
+        self.classes = np.frombuffer(row["classes"], dtype=np.uint16)
+        text = pa.decompress(row["text"], decompressed_size=int(self.sizes.sum()) * 4, codec="zstd", asbytes=True)
+        self.text = np.frombuffer(text, dtype=np.uint8).reshape(4, -1).T.copy().view(np.int32).ravel()
 
     def learnt(self) -> tuple[np.ndarray, np.ndarray]:
         """The training texts' tokens, as places among the words, and where each text begins."""
@@ -253,8 +259,9 @@ def _word_counts(blocks: DataFrame) -> DataFrame:
     """``(block, place, class, n, first)``: each block's words with their count in all training texts; one row of each word is its first."""
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, block in _each_block(batches):
-            n = np.bincount(block.learnt()[0], minlength=len(block.words))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), row["block"])), pa.array(np.arange(len(n), dtype=np.int32)), pa.array(block.words), pa.array(n)],
+            n = np.bincount(block.learnt()[0], minlength=len(block.classes))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(n), row["block"])), pa.array(np.arange(len(n), dtype=np.int32)),
+                                              pa.array(np.frombuffer(row["words"], dtype=np.int64)), pa.array(n)],
                                              ["block", "place", "word", "n"])
 
     word = Window.partitionBy("word")
@@ -283,7 +290,8 @@ def score_texts(docs: DataFrame, train_on: Column, states: int = STATES, start_d
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     rows = docs.select(F.col("doc_id").cast("bigint"), F.coalesce(train_on, F.lit(False)).alias("train"), text.alias("text"))
     blocks = saved(rows.mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCK).select(F.monotonically_increasing_id().alias("block"), "*"))
-    model, n = train(blocks, states, start_docs, start_classes)
+    texts = blocks.drop("words")
+    model, n = train(texts, states, start_docs, start_classes)
     counts = saved(_word_counts(blocks))
     distinct = np.zeros(CLASSES)
     for r in counts.where("first").groupBy("class").agg(F.count("*").alias("n")).collect():
@@ -293,7 +301,7 @@ def score_texts(docs: DataFrame, train_on: Column, states: int = STATES, start_d
 
     def score(block_row: pa.Table, counted: pa.Table) -> pa.Table:
         block = Block(block_row.to_pylist()[0])
-        count = np.zeros(len(block.words))
+        count = np.zeros(len(block.classes))
         count[counted["place"].to_numpy()] = counted["n"].to_numpy()
         known, base = count > 0, np.log10((count + 0.5) / unit)
         each = np.where(known[:, None], factors[block.classes], 1.0)
@@ -305,5 +313,5 @@ def score_texts(docs: DataFrame, train_on: Column, states: int = STATES, start_d
             "n_known": np.add.reduceat(known[block.text], bounds[:-1], dtype=np.int64), "train_tokens": np.full(len(block.sizes), total),
             "base_score": base_score, "score": base_score + gain})
 
-    return blocks.groupBy("block").cogroup(counts.select("block", "place", "n").groupBy("block")).applyInArrow(
+    return texts.groupBy("block").cogroup(counts.select("block", "place", "n").groupBy("block")).applyInArrow(
         score, "doc_id bigint, train boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")

@@ -71,13 +71,24 @@ def copied_pages(texts: DataFrame) -> DataFrame:
     central = members.groupBy("text_hash").agg((-F.sum("n")).alias("rank"))
     drawn = F.xxhash64("text_hash", "band")
     pivots = members.join(central, "text_hash").groupBy("band").agg(
-        F.array(F.min_by("text_hash", F.struct("rank", "text_hash")), F.min_by("text_hash", drawn)).alias("pivots"))
-    met = members.join(pivots, "band").select("text_hash", F.explode("pivots").alias("pivot")).where("text_hash <> pivot")
-    pairs = met.select(F.least("text_hash", "pivot").alias("u"), F.greatest("text_hash", "pivot").alias("v")).distinct()
-    both = pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v")
-    common = F.size(F.array_intersect("a", "b"))
-    alike = common >= (F.size("a") + F.size("b") - common) * SIMILARITY
-    return contracted(saved(both.where(alike).select("u", "v"))).toDF("text_hash", "page")
+        F.min_by("text_hash", F.struct("rank", "text_hash")).alias("central"), F.min_by("text_hash", drawn).alias("drawn"))
+    met = saved(members.select("text_hash", "band").join(pivots, "band").drop("band").distinct())
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("u", "a"), "u").join(texts.toDF("v", "b"), "v")
+        common = F.size(F.array_intersect("a", "b"))
+        return saved(both.where(common >= (F.size("a") + F.size("b") - common) * SIMILARITY).select("u", "v"))
+
+    def pairs(pivot: str) -> DataFrame:
+        return met.where(F.col("text_hash") != F.col(pivot)).select(F.least("text_hash", pivot).alias("u"), F.greatest("text_hash", pivot).alias("v")).distinct()
+
+    links = alike(pairs("central"))
+    # Two texts that these links already make one page needn't be compared again.
+    known = contracted(links)
+    page = lambda node: known.select(F.col("u").alias(node), F.col("v").alias(f"{node}_page"))
+    open_pairs = pairs("drawn").join(page("u"), "u", "left").join(page("v"), "v", "left").where(
+        F.coalesce("u_page", "u") != F.coalesce("v_page", "v")).select("u", "v")
+    return contracted(saved(links.union(alike(open_pairs)))).toDF("text_hash", "page")
 
 
 def boilerplate(docs: DataFrame, min_sites: int) -> DataFrame:

@@ -37,6 +37,8 @@ from stablelens.sources import chain as ch
 from stablelens.sources import exports as ex
 from stablelens.sources import mart_store as ms
 from stablelens.streaming import jobs as sj
+from stablelens.streaming.receipt_alerts import stream_missing_receipt_alerts as stream_alerts
+from stablelens.streaming.sessions import stream_wallet_sessions as stream_sessions
 
 LOOKBACK_DAYS = 30
 SCOPE_START = dt.date(2024, 3, 20)
@@ -659,6 +661,20 @@ def stream_holder_balances(spark: SparkSession, data_dir: str, symbol: str = "CV
                                      _stream_paths(spark, f"stream_holder_balances_{symbol.lower()}", data_dir))
 
 
+def stream_wallet_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every wallet's sessions of continuous activity, from the transfer stream."""
+    _, registry = read_inputs(spark, data_dir)
+    return stream_sessions(_transfer_stream(spark, data_dir), st.stage_assets(registry), _folder(spark, "stream_wallet_sessions", data_dir))
+
+
+def stream_missing_receipt_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that have no receipt an hour later, from the streams of both."""
+    chain, _ = read_inputs(spark, data_dir)
+    return stream_alerts(sj.read_table_stream(spark, f"{data_dir}/transactions.parquet", schemas.TRANSACTIONS),
+                         sj.read_table_stream(spark, f"{data_dir}/receipts.parquet", schemas.RECEIPTS), chain.blocks,
+                         _folder(spark, "stream_missing_receipt_alerts", data_dir))
+
+
 # ---------------------------------------------------------------- graph
 
 

@@ -70,8 +70,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.coalesce(_known_for("doc_id", 0), F.lit(False))
     labels = read(spark, data_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
-    return quality.score_quality(docs, quality.train_quality(docs, labels)).select(
-        "doc_id", held_out.alias("held_out"), F.col("_score").alias("score"), (F.col("_score") >= KEPT_QUALITY).cast("int").alias("predicted"))
+    scored = quality.score_quality(docs, quality.train_quality(docs, labels)).select("doc.doc_id", "score")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= KEPT_QUALITY).cast("int").alias("predicted"))
 
 
 def near_copies_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -185,7 +185,9 @@ def near_copy_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     ``least`` alike; ``class_id`` is the class's smallest ``doc_id``. NULL and empty texts are equal. A text
     of fewer than five words is one run, so it is like equal words only. Repeated rows stay. A row without a ``doc_id``
     is in the class of its text; a text that only such rows carry is compared with no other, and its ``class_id`` is NULL.
+    Other columns, whatever their names, are ignored.
     """
+    docs = docs.select("doc_id", "text")
     sketched = saved(_sketched(docs, least))
     texts = saved(sketched.groupBy("h1", "h2").agg(F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "sketches", "short")).alias("first"))
                   .select("h1", "h2", F.col("first.doc_id").alias("id"), "first.sketches", "first.short"))
@@ -233,7 +235,7 @@ def without_near_copies(docs: DataFrame, least: float = SIMILARITY) -> DataFrame
     """
     kept = near_copy_classes(docs, least).where(F.col("doc_id") == F.col("class_id")).select("doc_id").distinct()
     named = docs.join(kept, "doc_id").select(docs.columns).dropDuplicates(["doc_id"])
-    keyed = docs.select("*", *[k.alias(f"_text_{i}") for i, k in enumerate(_text_key())])
-    keys = ["_text_0", "_text_1"]
-    unnamed = keyed.where("doc_id is null").dropDuplicates(keys).join(keyed.where("doc_id is not null").select(keys), keys, "left_anti")
-    return named.union(unnamed.select(docs.columns))
+    keys = ["key_0", "key_1"]
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *[k.alias(name) for name, k in zip(keys, _text_key(), strict=True)])
+    unnamed = keyed.where("row.doc_id is null").dropDuplicates(keys).join(keyed.where("row.doc_id is not null").select(keys), keys, "left_anti")
+    return named.union(unnamed.select("row.*"))

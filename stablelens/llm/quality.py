@@ -125,14 +125,15 @@ def train_quality(docs: DataFrame, labels: DataFrame, docs_per_class: int = TRAI
 
 
 def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
-    """Add ``_score``, from 0 to 1, to every row of ``docs``, which needs ``text``; a NULL text counts as empty.
+    """``(doc, score)``: every row of ``docs``, whole, with a score from 0 to 1. ``docs`` needs ``text``; a NULL text counts as empty.
 
-    The score depends on the text alone.
+    The score depends on the text alone. Other columns, whatever their names, stay inside ``doc``.
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [network.scores(data, offsets) for _, data, offsets in text_slices(batch.column("text"), 1 << 18)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(found) if found else [], pa.float64())],
-                                             [*batch.schema.names, "_score"])
+            rows = batch.column(0)
+            found = [network.scores(data, offsets) for _, data, offsets in text_slices(rows.field("text"), 1 << 18)]
+            yield pa.RecordBatch.from_arrays([rows, pa.array(np.concatenate(found) if found else [], pa.float64())], ["doc", "score"])
 
-    return docs.mapInArrow(score, docs.withColumn("_score", F.lit(0.0)).schema)
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
+    return rows.mapInArrow(score, rows.withColumn("score", F.lit(0.0)).schema)

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from stablelens.llm.near_copies import near_copy_classes, without_near_copies
 
 
@@ -67,9 +69,11 @@ def test_short_texts_with_one_word_more(make_docs):
 def test_rows_without_an_id(make_docs):
     rows = [(None, "a text that two documents have", "s"), (4, "a text that two documents have", "s"), (3, "a text that two documents have", "t"),
             (None, "a text without any id", "s"), (None, "a text without any id", "t")]
-    found = near_copy_classes(make_docs(rows)).collect()
+    docs = make_docs(rows).withColumns({c: F.lit("own") for c in ("id", "h1", "key", "row", "key_0", "class_id")})
+    found = near_copy_classes(docs).collect()
     assert sorted(((r["doc_id"], r["class_id"]) for r in found), key=str) == [(3, 3), (4, 3), (None, 3), (None, None), (None, None)]
-    kept = without_near_copies(make_docs(rows)).collect()
+    kept = without_near_copies(docs).collect()
+    assert all(r["id"] == r["key_0"] == "own" for r in kept)
     assert sorted(((r["doc_id"], r["text"]) for r in kept), key=str) == [(3, rows[0][1]), (None, rows[3][1])]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from stablelens.llm.quality import CHUNK, chunk_bytes, score_quality, train_quality
 
@@ -24,16 +25,16 @@ def test_held_out_accuracy(spark, make_docs):
     rows = [(i, prose() if i % 4 else prose().upper().replace(" ", "!! "), "s") for i in range(800)]
     docs = make_docs(rows)
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(600)] + [(5000, 1), (7, None)], "doc_id bigint, label int")
-    found = {r["doc_id"]: r["_score"] for r in score_quality(docs, train_quality(docs, labels)).collect()}
+    found = {r["doc"]["doc_id"]: r["score"] for r in score_quality(docs, train_quality(docs, labels)).collect()}
     assert np.mean([(found[i] >= 0.5) == (i % 4 > 0) for i in range(600, 800)]) > 0.97
 
 
 def test_odd_rows(spark, make_docs, odd_rows):
-    docs = make_docs(odd_rows)
+    docs = make_docs(odd_rows).withColumns({"_score": F.lit("own"), "score": F.lit(9), "doc": F.lit(None).cast("int")})
     network = train_quality(docs, spark.createDataFrame([], "doc_id bigint, label int"))
     scored = score_quality(docs, network)
-    assert scored.columns == [*docs.columns, "_score"]
+    assert scored.select("doc.*").columns == docs.columns
     found = scored.collect()
-    assert len(found) == len(odd_rows) and all(0 <= r["_score"] <= 1 for r in found)
-    assert len({r["_score"] for r in found if not r["text"]}) == 1
+    assert len(found) == len(odd_rows) and all(0 <= r["score"] <= 1 for r in found)
+    assert len({r["score"] for r in found if not r["doc"]["text"]}) == 1
     assert score_quality(docs.limit(0), network).count() == 0

@@ -13,7 +13,7 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """Documents that the quality classifier, trained on ``labels``, does not reject."""
     labels = jobs.read(spark, sf_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     network = quality.train_quality(docs, labels)
-    return quality.score_quality(docs, network).where(F.col("_score") >= jobs.KEPT_QUALITY).drop("_score")
+    return quality.score_quality(docs, network).where(F.col("score") >= jobs.KEPT_QUALITY).select("doc.*")
 
 
 def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ def wallet_influence(ledger: DataFrame, precision: float = PRECISION, min_hot_ro
 
     A wallet passes 85% of its score on to those it paid, in proportion to the amounts; what wallets without payments would pass
     on, and the other 15%, goes to all wallets alike. Rounds go on until no score can be further than ``precision`` of itself
-    from where they lead: a round's changes shrink to 85% at most in the next one, and no score is below 0.15 of an equal
+    from where they lead: changes shrink to 85% at most from round to round, and no score is below 0.15 of an equal
     share. Transfers to oneself, NULL and the zero address don't count.
     """
     payer, payee = F.col("from_address"), F.col("to_address")
@@ -33,13 +33,17 @@ def wallet_influence(ledger: DataFrame, precision: float = PRECISION, min_hot_ro
     # What wallets without payments would pass on goes to all alike, as the 15% do. So it only scales all scores, which is done at the end.
     n = max(names.count(), 1)
     scores = names.select("wallet_address", F.lit(1 / n).alias("score"))
+    kept = PASSED_ON**STEPS_SAVED
     while True:
+        following = scores
         for _ in range(STEPS_SAVED):
-            received = lookup_join(shares, "payer", scores, "wallet_address", hubs).groupBy(F.col("payee").alias("wallet_address")).agg(
+            received = lookup_join(shares, "payer", following, "wallet_address", hubs).groupBy(F.col("payee").alias("wallet_address")).agg(
                 F.sum(F.col("share") * F.col("score")).alias("received"))
-            scores = scores.select("wallet_address", F.col("score").alias("before")).join(received, "wallet_address", "left").select(
-                "wallet_address", "before", (F.lit((1 - PASSED_ON) / n) + PASSED_ON * F.coalesce("received", F.lit(0.0))).alias("score"))
-        scores = scores.checkpoint()
-        found = scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("change"), F.sum("score").alias("total")).first()
-        if (found["change"] or 0.0) * PASSED_ON / (1 - PASSED_ON) <= precision / 2 * (1 - PASSED_ON) / n:
+            following = names.join(received, "wallet_address", "left").select(
+                "wallet_address", (F.lit((1 - PASSED_ON) / n) + PASSED_ON * F.coalesce("received", F.lit(0.0))).alias("score"))
+        following = following.checkpoint()
+        found = following.join(scores.withColumnRenamed("score", "before"), "wallet_address").agg(
+            F.sum(F.abs(F.col("score") - F.col("before"))).alias("change"), F.sum("score").alias("total")).first()
+        scores = following
+        if (found["change"] or 0.0) * kept / (1 - kept) <= precision / 2 * (1 - PASSED_ON) / n:
             return scores.select("wallet_address", (F.col("score") / F.lit(found["total"])).alias("score"))

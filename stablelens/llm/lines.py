@@ -29,11 +29,16 @@ def _site(source: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(source).cast("string")), F.lit("-"))
 
 
+def _name() -> Column:
+    """``doc_id``, or -1 for rows without one, which joins would miss."""
+    return F.coalesce(F.col("doc_id").cast("bigint"), F.lit(-1)).alias("doc_id")
+
+
 def line_hashes(docs: DataFrame) -> DataFrame:
     """``(doc_id, text_hash, site, line, at)``: a hash of each line that isn't blank, and its place from 0."""
     bare = lambda x: F.btrim(x, F.lit(" \t\r"))
     hashes = F.transform(F.split("text", "\n"), lambda x: F.when(bare(x) != "", F.xxhash64(bare(x))))
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_hash"), _site("source").alias("site"), F.posexplode(hashes).alias("at", "line")).where("line is not null"))
+    return (docs.select(_name(), F.xxhash64("text").alias("text_hash"), _site("source").alias("site"), F.posexplode(hashes).alias("at", "line")).where("line is not null"))
 
 
 def widespread_lines(lines: DataFrame, min_sites: int) -> DataFrame:
@@ -97,7 +102,9 @@ def boilerplate(docs: DataFrame, min_sites: int) -> DataFrame:
     spread = saved(lines.join(widespread_lines(lines, min_sites).select("line"), "line"))
     # One document for each text; a text's copies may be many.
     firsts = spread.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
-    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(firsts, ["doc_id", "text_hash"]).dropDuplicates(["text_hash"])
+    keys = ["doc_id", "text_hash"]
+    # Repeated rows are dropped by the join's own keys, so that texts are shuffled once.
+    texts = docs.select(_name(), "text", F.xxhash64("text").alias("text_hash")).join(firsts, keys).dropDuplicates(keys)
     pages = spread.select("text_hash", "site").distinct().join(copied_pages(texts), "text_hash", "left").withColumn("page", F.coalesce("page", "text_hash"))
     sites = pages.groupBy("page").agg(F.min("site").alias("site"), F.max("site").alias("last"))
     pages = saved(pages.select("text_hash", "page").distinct().join(sites, "page").select("text_hash", "site", (F.col("site") < F.col("last")).alias("copied")))
@@ -114,14 +121,14 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     A line is removed where at least ``min_sites`` sites carry it, white space around it aside, however much of the document such
     lines make up. A page with equal or near-equal copies on other sites keeps the lines that reach ``min_sites`` only through
     copies of a page; finding copies is another operator's task. Blank lines stay. A NULL text stays NULL, with no
-    lines. Repeated rows are treated alike. Other columns, whatever their names, stay inside ``doc``.
+    lines. Repeated rows and rows without a ``doc_id`` are treated like all others. Other columns, whatever their names, stay inside ``doc``.
     """
     found = boilerplate(docs, min_sites).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_found"))
-    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
-                       "doc_id", F.xxhash64("text").alias("text_hash"), F.split("text", "\n").alias("_lines"))
-    kept = F.filter("_lines", lambda x, i: ~F.array_contains("_found", i))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _name(), F.xxhash64("text").alias("text_hash"))
+    lines = F.split("doc.text", "\n")  # after the join, which would carry the text twice
+    kept = F.filter(lines, lambda x, i: ~F.array_contains("_found", i))
     whole = F.col("_found").isNull()
     return (rows.join(found, ["doc_id", "text_hash"], "left").select(
         "doc", F.when(whole, F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
         F.when(whole, 0).otherwise(F.size("_found")).alias("n_removed")))

@@ -39,6 +39,12 @@ def test_near_copies_keep_their_common_lines(make_docs):
     assert {r["doc"]["doc_id"]: r["text"] for r in drop_boilerplate(make_docs(rows), min_sites=10).collect()} == {i: t for i, t, _ in rows}
 
 
+def test_rows_without_an_id_lose_boilerplate_too(make_docs):
+    rows = [(None if i % 2 else i, f"a page of its own, number {i}\nfooter", f"s{i}") for i in range(30)]
+    rows += rows[:2]
+    assert {r["text"] for r in drop_boilerplate(make_docs(rows), min_sites=10).collect()} == {f"a page of its own, number {i}" for i in range(30)}
+
+
 def test_odd_rows(make_docs, odd_rows):
     out = drop_boilerplate(make_docs(odd_rows), min_sites=1).collect()
     texts = sorted(((r["doc"]["doc_id"], r["text"]) for r in out), key=str)

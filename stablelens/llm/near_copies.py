@@ -3,8 +3,8 @@
 A document is its runs of five words, each labelled with its occurrence number, so
 that repeats count. For every sketch, the few labelled runs with the smallest hashes are kept in
 their text order (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019): texts
-agree in a sketch when they share these runs in the same order. Short texts have too few runs for that; they
-meet in their rarest runs, which no two texts alike enough can miss. Texts that agree in a
+agree in a sketch when they share these runs in the same order. Short texts have few runs, so like ones may agree in no
+sketch; they also meet in their rarest runs, which no two texts alike enough can miss. Texts that agree in a
 sketch or meet in a run are candidates; an alignment within a band decides.
 
 Groups of copies may be of any size. Equal texts are merged first. In each bucket of candidates,
@@ -30,7 +30,7 @@ WORDS_PER_RUN = 5
 SIMILARITY = 0.8
 # Long texts at the threshold agree in a sketch with a chance of 0.8**6, and in none of the 32 with one of 1 in 15,000.
 SKETCHES, RUNS_PER_SKETCH = 32, 6
-# Texts of at most so many runs meet in single runs. A little above, 1 pair in 10,000 at the threshold agrees in no sketch.
+# Texts of at most so many runs also meet in single runs. A little above, 1 pair in 10,000 at the threshold agrees in no sketch.
 SHORT_RUNS = 64
 # A candidate's digest has one bit for each of so many smallest hashes. At the threshold, 102 of them differ on average, with a
 # standard deviation of 9.6; the chance that more than 144 do is about 1 in 100,000.
@@ -63,7 +63,7 @@ def digest(runs: np.ndarray) -> np.ndarray:
 
 
 def order_sketches(runs: np.ndarray) -> np.ndarray:
-    """One hash for each sketch, of its smallest labelled runs in text order."""
+    """One hash for each sketch, of its smallest labelled runs in text order; of all runs where there are fewer."""
     seeds = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64))[:, None]
     n = min(RUNS_PER_SKETCH, len(runs))
     lowest = np.empty((SKETCHES, n), dtype=np.int64)
@@ -108,9 +108,9 @@ def _text_key() -> list:
 
 
 def _sketched(docs: DataFrame, least: float) -> DataFrame:
-    """``(doc_id, h1, h2, sketches, short)``: long texts have sketches, short ones their labelled runs in ``short``.
+    """``(doc_id, h1, h2, sketches, short)``: ``short`` holds the labelled runs of texts that are short or may be alike to a short one.
 
-    Texts that are long, but may be alike to a short one, have both; a text without words has neither.
+    A text without words has neither sketches nor runs.
     """
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,7 +119,7 @@ def _sketched(docs: DataFrame, least: float) -> DataFrame:
                 runs, first = shingles(*words(data, offsets), WORDS_PER_RUN)
                 for a, b in zip(first[:-1], first[1:], strict=True):
                     own = labelled_runs(runs[a:b]) if b > a else runs[a:b]
-                    out.append(order_sketches(own).view(np.int64) if len(own) > SHORT_RUNS else [])
+                    out.append(order_sketches(own).view(np.int64) if len(own) else [])
                     short.append(own.view(np.int64) if len(own) * least <= SHORT_RUNS else [])
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], *(pa.array(x, pa.list_(pa.int64())) for x in (out, short))],
                                              ["doc_id", "h1", "h2", "sketches", "short"])

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from stablelens.llm.text_hash import text_slices
 
 CHUNK, STEP, WIDTH, STRIDE = 256, 192, 8, 4
-# At most so many labelled documents of each class, and chunks of each of them, are learned from.
-TRAIN_DOCS, TRAIN_CHUNKS = 3000, 8
+# At most so many labelled documents of each class are learned from, none of them longer than so many characters.
+TRAIN_DOCS, TRAIN_CHARS = 3000, 1 << 16
 
 
 def chunk_bytes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,30 +91,31 @@ class ByteNetwork:
 
 
 def _sample_chunks(labelled: DataFrame) -> list:
-    """``(label, chunks)`` of each sampled document; its chunks are evenly spread over it."""
+    """``(label, chunks)`` of each sampled document, with all its chunks."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for _, data, offsets in text_slices(batch.column(1)):
                 chunks, first = chunk_bytes(data, offsets)
                 for a, b in zip(first[:-1], first[1:], strict=True):
-                    out.append(chunks[np.unique(np.linspace(a, b - 1, TRAIN_CHUNKS).astype(int))].tobytes())
+                    out.append(chunks[a:b].tobytes())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(out, pa.binary())], ["label", "order", "chunks"])
 
     rows = labelled.select(F.col("label").cast("int"), F.col("text").cast("string"), "order")
     return sorted(rows.mapInArrow(cut, "label int, order bigint, chunks binary").collect(), key=lambda r: (r["order"], r["chunks"]))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, docs_per_class: int = TRAIN_DOCS) -> ByteNetwork:
+def train_quality(docs: DataFrame, labels: DataFrame, docs_per_class: int = TRAIN_DOCS, longest: int = TRAIN_CHARS) -> ByteNetwork:
     """Fit a network to ``labels`` ``(doc_id, label)`` of ``docs``; 1 is good, 0 is poor.
 
-    Of each class, at most ``docs_per_class`` documents are used, picked by a hash of their id; weights restore the
-    classes' true shares. Rows without a label are ignored. Without any label the network answers about one half.
+    Of each class, at most ``docs_per_class`` documents are picked by a hash of their id. They are learned from whole, but for those
+    of more than ``longest`` characters, which are left out; both bounds keep the sample small. Weights restore the classes' true shares. Rows without a label are ignored. Without any label the network answers about one half.
     """
     labels = labels.where(F.col("label").isin(0, 1)).select("doc_id", "label", F.xxhash64("doc_id").alias("order"))
     counts = {r["label"]: r["n"] for r in labels.groupBy("label").agg(F.count("*").alias("n")).collect()}
     picked = [labels.where(F.col("label") == c).orderBy("order", "doc_id").limit(docs_per_class) for c in (0, 1)]
-    rows = _sample_chunks(docs.select("doc_id", "text").join(F.broadcast(picked[0].union(picked[1])), "doc_id"))
+    short = F.coalesce(F.length("text") <= longest, F.lit(True))
+    rows = _sample_chunks(docs.select("doc_id", "text").where(short).join(F.broadcast(picked[0].union(picked[1])), "doc_id"))
     network = ByteNetwork()
     if not rows:
         return network

@@ -29,6 +29,17 @@ def test_held_out_accuracy(spark, make_docs):
     assert np.mean([(found[i] >= 0.5) == (i % 4 > 0) for i in range(600, 800)]) > 0.97
 
 
+def test_training_reads_whole_documents(spark, make_docs):
+    """Only the last words of these long texts tell good from poor."""
+    draw = random.Random(6)
+    prose = lambda n: " ".join("".join(draw.choice(["ba", "ko", "ri", "ten"]) for _ in range(3)) for _ in range(n))
+    rows = [(i, f"{prose(600)} {'%$# ' * 60 if i % 2 else prose(30)}", "s") for i in range(240)]
+    docs = make_docs(rows)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(160)], "doc_id bigint, label int")
+    found = {r["doc"]["doc_id"]: r["score"] for r in score_quality(docs, train_quality(docs, labels)).collect()}
+    assert np.mean([(found[i] >= 0.5) == i % 2 for i in range(160, 240)]) > 0.95
+
+
 def test_odd_rows(spark, make_docs, odd_rows):
     docs = make_docs(odd_rows).withColumns({"_score": F.lit("own"), "score": F.lit(9), "doc": F.lit(None).cast("int")})
     network = train_quality(docs, spark.createDataFrame([], "doc_id bigint, label int"))

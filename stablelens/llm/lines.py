@@ -125,10 +125,11 @@ def drop_boilerplate(docs: DataFrame, min_sites: int = 10) -> DataFrame:
     """
     found = boilerplate(docs, min_sites).groupBy("doc_id", "text_hash").agg(F.collect_set("at").alias("_found"))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"), _name(), F.xxhash64("text").alias("text_hash"))
-    lines = F.split("doc.text", "\n")  # after the join, which would carry the text twice
-    kept = F.filter(lines, lambda x, i: ~F.array_contains("_found", i))
+    # Texts are split after the join, which would carry them twice.
+    rows = rows.join(found, ["doc_id", "text_hash"], "left").select("doc", "_found", F.split("doc.text", "\n").alias("_lines"))
+    kept = F.filter("_lines", lambda x, i: ~F.array_contains("_found", i))
     whole = F.col("_found").isNull()
-    return (rows.join(found, ["doc_id", "text_hash"], "left").select(
+    return (rows.select(
         "doc", F.when(whole, F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
+        F.coalesce(F.size("_lines"), F.lit(0)).alias("n_lines"),
         F.when(whole, 0).otherwise(F.size("_found")).alias("n_removed")))

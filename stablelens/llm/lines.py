@@ -62,8 +62,8 @@ def copied_pages(texts: DataFrame) -> DataFrame:
     of words. Each text is compared with two others of every band it shares, and copies of copies are one page. The smallest
     ``text_hash`` of a page, which names it, has no row.
     """
-    first = F.sequence(F.lit(1), F.greatest(F.size("words") - WORDS_PER_RUN + 1, F.lit(1)))
-    runs = F.array_distinct(F.transform(first, lambda i: F.hash(F.slice("words", i, WORDS_PER_RUN))))
+    first = F.sequence(F.lit(0), F.greatest(F.size("words") - WORDS_PER_RUN, F.lit(0)))
+    runs = F.array_distinct(F.transform(first, lambda i: F.hash(*[F.get("words", i + k) for k in range(WORDS_PER_RUN)])))
     texts = saved(texts.select("text_hash", F.split(F.btrim("text", F.lit(" \t\r\n")), r"\s+").alias("words")).select("text_hash", runs.alias("runs")))
 
     lowest = texts.select("text_hash", F.explode("runs").alias("run")).groupBy("text_hash").agg(

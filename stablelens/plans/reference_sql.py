@@ -7,16 +7,21 @@ name returns, over the raw tables registered as views under their own names
 are an independent statement of each job's rules that the tests compare the
 Spark jobs with. Parameters are the jobs' defaults: as_of 2024-04-14 (the
 newest block's day in the sample data), a 30-day lookback.
+Statements about staged tables and marts build on the common table expressions of ``marts.sql``.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+OVER_MARTS = "-- Reads the tables that marts.sql defines."
+
 
 def reference_sql(job: str) -> str:
     """The SQL text stated for ``job``."""
-    return resources.files("stablelens.plans").joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
+    folder = resources.files("stablelens.plans")
+    own = folder.joinpath("sql", f"{job}.sql").read_text(encoding="utf-8")
+    return folder.joinpath("marts.sql").read_text(encoding="utf-8") + own if own.startswith(OVER_MARTS) else own
 
 
 def stated_jobs() -> list[str]:

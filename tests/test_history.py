@@ -6,6 +6,7 @@ import datetime as dt
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from itertools import combinations, permutations
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -141,6 +142,26 @@ def test_influence_equals_the_dense_solution(ledger):
     assert all(abs(found[name] - exact[i]) <= 1e-3 * exact[i] for name, i in place.items())
 
 
+def test_influence_takes_no_more_rounds_for_more_wallets(spark):
+    # Made-up payments among four wallets, then the same among the four of each of 500 groups.
+    paid = spark.createDataFrame([("a", "b", 1), ("a", "c", 2), ("b", "c", 1), ("c", "a", 3), ("c", "d", 1)], "payer string, payee string, amount int")
+    written, scores = [], []
+    for groups, min_hot_rows in ((1, 100_000), (500, 100_000), (1, 1)):
+        copies = paid.crossJoin(spark.range(groups)).select(
+            F.concat("payer", "id").alias("from_address"), F.concat("payee", "id").alias("to_address"), F.col("amount").cast("decimal(38,18)").alias("amount"))
+        before = len(saved_tables(spark))
+        found = wallet_influence(copies, min_hot_rows=min_hot_rows).collect()
+        written.append(len(saved_tables(spark)) - before)
+        scores.append({r["wallet_address"]: r["score"] * groups for r in found})
+    assert written[0] == written[1]
+    assert len(scores[1]) == 2000 and all(score == pytest.approx(scores[0][f"{name[0]}0"]) for name, score in scores[1].items())
+    assert scores[2] == pytest.approx(scores[0])
+
+
+def saved_tables(spark) -> list[Path]:
+    return list(Path(spark.sparkContext.getCheckpointDir().removeprefix("file:")).glob("rdd-*"))
+
+
 def cost(values, starts) -> float:
     parts = np.split(np.asarray(values, dtype=float), starts[1:])
     each = np.log(len(values)) * np.mean(np.diff(values) ** 2) / 2
